@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimforge.operators import cleaning, membership, reports
+from claimforge.operators import analytics, cleaning, membership, quality, reports
 from claimforge.plans.warehouse import Warehouse
 
 
@@ -231,3 +231,101 @@ def member_care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_place_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return membership.bucket_place_codes(_wh(spark, data_dir).headers)
+
+
+# ---------------------------------------------------------------- analytics
+
+def parse_service_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.parse_service_dates(_wh(spark, data_dir).raw("claim_headers"))
+
+
+def safe_cast_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.safe_cast_measures(_wh(spark, data_dir).raw("claim_lines"))
+
+
+def extract_code_digits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leading digits of raw place codes; fails when no value has a digit."""
+    out = analytics.extract_code_digits(_wh(spark, data_dir).raw("claim_headers"))
+    if out.isEmpty():
+        raise ValueError("extract_code_digits: no place-of-service value contains a digit")
+    return out
+
+
+def reprice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    return analytics.reprice_lines(wh.current_lines, wh.headers, analytics.rate_table(spark))
+
+
+def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    return analytics.union_batches({"claim_headers": wh.raw("claim_headers"),
+                                    "pharmacy_claims": wh.raw("pharmacy_claims")})
+
+
+def latest_batch_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.latest_batch_id(_wh(spark, data_dir).raw("claim_lines"))
+
+
+def select_batch(spark: SparkSession, data_dir: str, batch: str = "latest") -> DataFrame:
+    return analytics.select_batch(_wh(spark, data_dir).raw("claim_lines"), batch)
+
+
+def delivery_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.delivery_lag_profile(_wh(spark, data_dir).raw("claim_headers"))
+
+
+def orphan_claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    return analytics.orphan_claim_lines(wh.current_lines, wh.headers)
+
+
+def denial_rate_by_payer_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    return analytics.denial_rate_by_payer_month(wh.fact_claim_line, wh.fact_claim_header)
+
+
+def pharmacy_spend_by_payer_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.pharmacy_spend_by_payer_month(_wh(spark, data_dir).pharmacy)
+
+
+def pmpm_by_payer_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    return analytics.pmpm_by_payer_month(wh.fact_membership, wh.mart_payer_month)
+
+
+def approx_distinct_members_by_payer_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_distinct_members_by_payer_month(_wh(spark, data_dir).headers)
+
+
+def approx_charge_quantiles_by_procedure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_charge_quantiles_by_procedure(_wh(spark, data_dir).current_lines)
+
+
+def provider_cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.provider_cost_outliers(_wh(spark, data_dir).claim_header_view)
+
+
+# ------------------------------------------------------------------ quality
+
+def dq_duplicate_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    return quality.duplicate_grain_issues(wh.raw("claim_headers"), wh.clean_lines)
+
+
+def dq_unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    return quality.unknown_codes(wh.fact_claim_header, wh.headers, wh.fact_claim_line, wh.current_lines,
+                                 wh.diagnoses, wh.dim_diagnosis_codes)
+
+
+def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    return quality.reconcile_row_counts(wh.raw("claim_lines"), wh.claim_lines, wh.current_lines,
+                                        wh.fact_claim_line, wh.raw("claim_headers"), wh.headers,
+                                        wh.rejected_headers, wh.fact_claim_header)
+
+
+def reconcile_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    return quality.reconcile_financials(wh.current_lines, wh.fact_claim_line, wh.fact_claim_header,
+                                        wh.mart_payer_month)
