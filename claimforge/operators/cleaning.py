@@ -42,9 +42,13 @@ YEAR_COLUMNS = ("year", "enroll_year")
 DEFAULT_AS_OF = _dt.date(2026, 1, 1)
 
 
-def trim_strings(df: DataFrame) -> DataFrame:
-    """Trim outer spaces of every string column in one projection."""
-    return df.withColumns({c: clean_text(c) for c, t in df.dtypes if t == "string"})
+# Lineage columns copied as delivered.
+LINEAGE_COLUMNS = ("source_file",)
+
+
+def trim_strings(df: DataFrame, keep: Iterable[str] = LINEAGE_COLUMNS) -> DataFrame:
+    """Trim outer spaces of every string column but the lineage ones, in one projection."""
+    return df.withColumns({c: clean_text(c) for c, t in df.dtypes if t == "string" and c not in keep})
 
 
 def upper_codes(df: DataFrame, cols: Iterable[str] = CODE_COLUMNS) -> DataFrame:
