@@ -8,11 +8,16 @@ operators and in ``Warehouse``.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from claimforge.operators import analytics, cleaning, membership, quality, reports
+from claimforge.operators import analytics, audit, cleaning, membership, quality, reports
+from claimforge.operators.audit import RUN_LOG_SCHEMA, RunContext
+from claimforge.plans import pipeline
 from claimforge.plans.warehouse import Warehouse
+from claimforge.sources import files, tables
+from claimforge.sources.tables import LayerStore, scratch_root
 
 
 def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -329,3 +334,99 @@ def reconcile_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
     return quality.reconcile_financials(wh.current_lines, wh.fact_claim_line, wh.fact_claim_header,
                                         wh.mart_payer_month)
+
+
+# ------------------------------------------------------- storage and layers
+
+_LOAD_TIME = _dt.datetime(2026, 1, 1)
+
+
+def _store(spark: SparkSession) -> LayerStore:
+    return LayerStore(spark, scratch_root(spark))
+
+
+def ingest_raw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the six delivery tables in a fresh bronze store; one audit row per table."""
+    return pipeline.ingest_raw_deliveries(spark, data_dir, _store(spark), RunContext("bronze-1", _LOAD_TIME))
+
+
+def ingest_reference_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land payers and the code sets in a fresh bronze store; one row per bronze column."""
+    return pipeline.ingest_reference_sets(spark, data_dir, _store(spark), RunContext("bronze-1", _LOAD_TIME))
+
+
+def read_layer_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze claim lines read back for silver, checked for their lineage columns."""
+    store = _store(spark)
+    pipeline.ingest_raw_deliveries(spark, data_dir, store, RunContext("bronze-1", _LOAD_TIME), ("claim_lines",))
+    return store.read("bronze", "claim_lines", required=("run_id", "ingestion_timestamp"))
+
+
+def append_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim headers stored, pharmacy claims appended with their wider layout, read back merged."""
+    wh = _wh(spark, data_dir)
+    path = f"{scratch_root(spark)}/evolving_claims"
+    tables.write_counted(wh.raw("claim_headers"), path, mode="overwrite")
+    tables.append_evolving(wh.raw("pharmacy_claims"), path)
+    return tables.read_evolving(spark, path).select(
+        "claim_id", "member_id", "claim_type", "payer_type", "ndc", "fill_date", "service_from_date",
+        "source_file", "received_at")
+
+
+def write_partitioned_by_batch(spark: SparkSession, data_dir: str, batch: str | None = None) -> DataFrame:
+    """Claim lines written partitioned by delivery file; one file read back by its partition.
+
+    The default file is the latest delivery.
+    """
+    raw = _wh(spark, data_dir).raw("claim_lines")
+    path = f"{scratch_root(spark)}/claim_lines_by_file"
+    tables.write_partitioned(raw, path, ["source_file"])
+    if batch is None:
+        batch = analytics.latest_batch_id(raw).first()["source_file"]
+    return tables.read_partition(spark, path, raw.schema, "source_file", batch).select(*raw.columns)
+
+
+def export_gold_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every gold table as headed CSV in its own folder; rows written per table."""
+    wh = _wh(spark, data_dir)
+    out = out_dir or f"{scratch_root(spark)}/gold_csv"
+    gold = wh.gold_tables()
+    gold["fact_membership"] = membership.membership_through_year(gold["fact_membership"], 2025)
+    counts = [(name, files.export_csv(df, f"{out}/{name}")) for name, df in gold.items()]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze, silver and gold over the raw deliveries into a fresh store; rows per gold table."""
+    return pipeline.refresh_all_layers(spark, data_dir, _store(spark), _LOAD_TIME)
+
+
+def run_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run log of a full bronze, silver and gold load."""
+    store = _store(spark)
+    pipeline.refresh_all_layers(spark, data_dir, store, _LOAD_TIME)
+    return pipeline.read_run_logs(store).select(*[c.split()[0] for c in RUN_LOG_SCHEMA.split(", ")])
+
+
+def recent_log_entries(spark: SparkSession, data_dir: str, layer: str | None = None, n: int = 50) -> DataFrame:
+    """The newest run-log rows of a full load, optionally of one layer."""
+    return audit.recent_log_entries(run_audit_log(spark, data_dir), layer, n)
+
+
+# Layer tables a complete load is expected to hold; bronze membership months
+# have no delivery of their own, so a load never writes them.
+EXPECTED_TABLES = [
+    *[("bronze", t) for t in ("claim_headers", "claim_lines", "claim_diagnoses", "enrollments", "providers",
+                              "pharmacy_claims", "membership_month", "payers", "ref_icd10_diagnosis",
+                              "ref_hcpcs", "ref_revenue_codes", "ref_place_of_service", "pipeline_run_log")],
+    *[("silver", t) for t in ("claims_clean", "claims_rejects", "claims_header", "claims_diagnosis", "members",
+                              "pharmacy_claims", "membership_month", "pipeline_run_log")],
+    *[("gold", t) for t in (*pipeline.GOLD_TABLES, "dq_issues", "pipeline_run_log")],
+]
+
+
+def table_inventory(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Existence and row counts of the expected layer tables after a full load."""
+    store = _store(spark)
+    pipeline.refresh_all_layers(spark, data_dir, store, _LOAD_TIME)
+    return audit.table_inventory(spark, store, EXPECTED_TABLES, run_id)
