@@ -12,7 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimforge.operators import analytics, audit, cleaning, membership, quality, reports
+from claimforge.operators import analytics, audit, cleaning, membership, models, quality, reports
 from claimforge.operators.audit import RUN_LOG_SCHEMA, RunContext
 from claimforge.plans import pipeline
 from claimforge.plans.warehouse import Warehouse
@@ -430,3 +430,26 @@ def table_inventory(spark: SparkSession, data_dir: str, run_id: str | None = Non
     store = _store(spark)
     pipeline.refresh_all_layers(spark, data_dir, store, _LOAD_TIME)
     return audit.table_inventory(spark, store, EXPECTED_TABLES, run_id)
+
+
+# ------------------------------------------------------------------- models
+
+def predict_line_denial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Denial probability for every labelled current line (model fitted on the training split)."""
+    wh = _wh(spark, data_dir)
+    outside = membership.claims_outside_eligibility(wh.headers, wh.enrollments)
+    feats = models.denial_features(wh.current_lines, wh.headers, wh.dim_providers, wh.dim_place_of_service,
+                                   wh.dim_payers, outside)
+    return models.predict_line_denial(feats)
+
+
+def provider_peer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Providers grouped into peer clusters by cost and utilization profile."""
+    wh = _wh(spark, data_dir)
+    return models.provider_peer_clusters(models.provider_profiles(wh.claim_header_view, wh.claim_line_view))
+
+
+def member_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected next-year cost per member relative to the average member."""
+    wh = _wh(spark, data_dir)
+    return models.member_risk_scores(wh.dim_members, wh.headers, wh.diagnoses, wh.fact_claim_line)
