@@ -128,7 +128,7 @@ def claim_line_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
-    return reports.executive_kpis(wh.fact_claim_header, wh.fact_claim_line)
+    return reports.executive_kpis(wh.fact_claim_header, wh.line_measures)
 
 
 def claims_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,7 +286,7 @@ def orphan_claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def denial_rate_by_payer_month(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
-    return analytics.denial_rate_by_payer_month(wh.fact_claim_line, wh.fact_claim_header)
+    return analytics.denial_rate_by_payer_month(wh.line_measures, wh.fact_claim_header)
 
 
 def pharmacy_spend_by_payer_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,6 +125,15 @@ class Warehouse:
         return facts.fact_claim_line(self.current_lines, self.fact_claim_header,
                                      self.dim_procedure_codes, self.dim_revenue_codes)
 
+    @cached_property
+    def line_measures(self) -> DataFrame:
+        """Current lines with imputed measures and flags, without the fact's key lookups.
+
+        Row for row the line fact's claim_id and measures; jobs that only sum
+        money per claim read this and skip the fact's join to the headers.
+        """
+        return facts.impute_with_flags(self.current_lines)
+
     @cached_property
     def bridge_claim_diagnosis(self) -> DataFrame:
         return facts.bridge_claim_diagnosis(self.diagnoses, self.fact_claim_header, self.dim_diagnosis_codes)
@@ -140,11 +149,11 @@ class Warehouse:
     # ------------------------------------------------------ marts, views
     @cached_property
     def mart_payer_month(self) -> DataFrame:
-        return reports.mart_payer_month(self.fact_claim_line, self.fact_claim_header)
+        return reports.mart_payer_month(self.line_measures, self.fact_claim_header)
 
     @cached_property
     def claim_header_view(self) -> DataFrame:
-        return reports.claim_header_view(self.fact_claim_header, self.fact_claim_line, self.dim_members,
+        return reports.claim_header_view(self.fact_claim_header, self.line_measures, self.dim_members,
                                          self.dim_providers, self.dim_place_of_service, self.dim_payers)
 
     @cached_property
