@@ -19,12 +19,18 @@ from claimforge.functions import is_blank
 DEFAULT_HORIZON = _dt.date(2025, 12, 31)
 
 
-def expand_member_months(enrollments: DataFrame, horizon: _dt.date = DEFAULT_HORIZON) -> DataFrame:
+def expand_member_months(enrollments: DataFrame, horizon: _dt.date = DEFAULT_HORIZON,
+                         overflow: str = "cut") -> DataFrame:
     """One row per monthly anniversary of each span's start, up to its end and the horizon.
 
     The anniversary is the start plus n months, its day clipped to the month's
-    last day; Date_ID is the first day of that month.
+    last day; Date_ID is the first day of that month.  With ``overflow`` =
+    'relabel', anniversaries after the horizon's year are kept but relabelled
+    to the same month of the horizon's year, with the end date set to the
+    horizon, as the original membership export did.
     """
+    if overflow == "relabel":
+        return _relabelled_member_months(enrollments, horizon)
     last = F.least(F.col("eligibility_end_date"), F.lit(horizon))
     spans = enrollments.filter(
         F.col("eligibility_start_date").isNotNull()
@@ -43,6 +49,24 @@ def expand_member_months(enrollments: DataFrame, horizon: _dt.date = DEFAULT_HOR
     )
 
 
+def _relabelled_member_months(enrollments: DataFrame, horizon: _dt.date) -> DataFrame:
+    start, end = F.col("eligibility_start_date"), F.col("eligibility_end_date")
+    spans = enrollments.filter(start.isNotNull() & end.isNotNull() & (start <= end))
+    months = spans.select(
+        "member_id", "payer_type", "eligibility_start_date", "eligibility_end_date", "enroll_year",
+        F.explode(F.sequence(start, end, F.expr("INTERVAL 1 MONTH"))).alias("d"))
+    late = F.year("d") > F.lit(horizon.year)
+    return months.select(
+        "member_id", "payer_type", "eligibility_start_date",
+        F.when(late, F.lit(horizon)).otherwise(F.col("eligibility_end_date")).alias("eligibility_end_date"),
+        "enroll_year",
+        F.when(late, F.lit(horizon.year)).otherwise(F.year("d")).alias("year"),
+        F.when(late, F.make_date(F.lit(horizon.year), F.month("d"), F.lit(1)))
+        .otherwise(F.trunc("d", "month")).alias("Date_ID"),
+        F.lit(1).alias("member_count"),
+    )
+
+
 def membership_through_year(fact_membership: DataFrame, last_year: int = 2025) -> DataFrame:
     """Member months of ``last_year`` or earlier, unchanged."""
     return fact_membership.filter(F.year("year_month_date") <= F.lit(last_year))
@@ -136,22 +160,24 @@ def member_history(
 def continuous_enrollment_spans(enrollments: DataFrame) -> DataFrame:
     """Merge each member's overlapping or adjacent spans into coverage periods.
 
-    A span opens a new period when it starts more than one day after the
-    greatest end seen so far among the member's earlier spans (a running max
-    over a window ordered by start), which is the classic gaps-and-islands
-    method.
+    Spans starting on the same day are first folded into one row (latest
+    end, number of spans), so a member's window holds at most one row per
+    calendar day.  A row opens a new period when it starts more than one day
+    after the greatest end among the member's earlier rows (a running max
+    over a window ordered by start): the gaps-and-islands method.
     """
     spans = enrollments.filter(
         F.col("eligibility_start_date").isNotNull() & F.col("eligibility_end_date").isNotNull()
         & (F.col("eligibility_start_date") <= F.col("eligibility_end_date"))
-    ).select("member_id", F.col("eligibility_start_date").alias("s"), F.col("eligibility_end_date").alias("e"))
-    ordered = Window.partitionBy("member_id").orderBy("s", "e")
+    ).groupBy("member_id", F.col("eligibility_start_date").alias("s")).agg(
+        F.max("eligibility_end_date").alias("e"), F.count(F.lit(1)).alias("n"))
+    ordered = Window.partitionBy("member_id").orderBy("s")
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     marked = spans.withColumn("prev_end", F.max("e").over(before)).withColumn(
         "new_period", F.when(F.col("prev_end").isNull() | (F.col("s") > F.date_add("prev_end", 1)), 1).otherwise(0))
     numbered = marked.withColumn("period", F.sum("new_period").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
     periods = numbered.groupBy("member_id", "period").agg(
-        F.min("s").alias("period_start"), F.max("e").alias("period_end"), F.count(F.lit(1)).alias("spans"))
+        F.min("s").alias("period_start"), F.max("e").alias("period_end"), F.sum("n").cast("bigint").alias("spans"))
     return periods.select(
         "member_id", "period_start", "period_end", "spans",
         (F.datediff("period_end", "period_start") + 1).alias("days"))
@@ -185,9 +211,12 @@ def claims_outside_eligibility(headers: DataFrame, enrollments: DataFrame) -> Da
 
     A sweep per member instead of a join of claims to spans: span starts add
     one to a running coverage count, the day after a span ends subtracts one,
-    and a claim is covered when the count is positive on its date.  The work is
-    linear in a member's rows, never their pairs.  A span with no end covers
-    every later date; a span ending before it starts covers nothing.
+    and a service day is covered when the count is positive.  Starts, ends
+    and claims are first reduced to one row per (member, day), so a member's
+    window holds at most three rows per calendar day however many claims it
+    has; the claims then take their day's verdict through an equi-join on
+    (member, day).  A span with no end covers every later date; a span ending
+    before it starts covers nothing.
     """
     claims = headers.filter(~is_blank("member_id") & F.col("service_from_date").isNotNull()).select(
         "claim_id", "member_id", F.col("service_from_date").alias("d"))
@@ -196,14 +225,13 @@ def claims_outside_eligibility(headers: DataFrame, enrollments: DataFrame) -> Da
     starts = valid.select("member_id", s.alias("d"), F.lit(0).alias("kind"), F.lit(1).alias("delta"))
     ends = valid.filter(e.isNotNull()).select(
         "member_id", F.date_add(e, 1).alias("d"), F.lit(0).alias("kind"), F.lit(-1).alias("delta"))
-    boundaries = starts.unionByName(ends).groupBy("member_id", "d", "kind").agg(
-        F.sum("delta").alias("delta"))
-    events = boundaries.select("member_id", "d", "kind", "delta",
-                               F.lit(None).cast("string").alias("claim_id")).unionByName(
-        claims.select("member_id", "d", F.lit(1).alias("kind"), F.lit(0).alias("delta"), "claim_id"))
+    boundaries = starts.unionByName(ends).groupBy("member_id", "d", "kind").agg(F.sum("delta").alias("delta"))
+    service_days = claims.select("member_id", "d").distinct().select(
+        "member_id", "d", F.lit(1).alias("kind"), F.lit(0).cast("bigint").alias("delta"))
     sweep = Window.partitionBy("member_id").orderBy("d", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    swept = events.withColumn("coverage", F.sum("delta").over(sweep))
-    uncovered = swept.filter((F.col("kind") == 1) & (F.col("coverage") <= 0))
+    swept = boundaries.unionByName(service_days).withColumn("coverage", F.sum("delta").over(sweep))
+    gaps = swept.filter((F.col("kind") == 1) & (F.col("coverage") <= 0)).select("member_id", "d")
+    uncovered = claims.join(gaps, ["member_id", "d"], "inner")
     enrolled = enrollments.select("member_id").distinct().withColumn("enrolled", F.lit(True))
     return uncovered.join(enrolled, "member_id", "left").select(
         "claim_id", "member_id", F.col("d").alias("service_from_date"),

@@ -58,14 +58,30 @@ def claim_header_view(
     dim_providers: DataFrame,
     dim_place: DataFrame,
     dim_payers: DataFrame,
+    bridge: DataFrame | None = None,
+    fan_out: bool = False,
 ) -> DataFrame:
-    """One row per claim with a line: member, payer, provider and place attributes and line sums."""
+    """One row per claim with a line: member, payer, provider and place attributes and line sums.
+
+    With ``fan_out`` (and the ``bridge``), each claim's sums are multiplied by
+    its number of diagnosis rows (at least one), as a view that left-joins the
+    bridge before summing would give; the multiplication replaces the join.
+    """
     money = fact_line.groupBy("claim_id").agg(
         F.sum("line_allowed").cast(MONEY_SUM).alias("LINE_ALLOWED"),
         F.sum("line_charge").cast(MONEY_SUM).alias("LINE_CHARGE"),
         F.sum(F.col("units").cast("bigint")).alias("UNITS"),
         F.sum("line_paid").cast(MONEY_SUM).alias("LINE_PAID"),
     )
+    if fan_out:
+        if bridge is None:
+            raise ValueError("fan_out needs the diagnosis bridge")
+        per_claim = bridge.groupBy("claim_fact_header_key").agg(F.count(F.lit(1)).alias("__dx"))
+        keys = fact_header.select("claim_id", "claim_fact_header_key").join(per_claim, "claim_fact_header_key", "left")
+        factor = F.greatest(F.coalesce(F.col("__dx"), F.lit(1)), F.lit(1))
+        money = money.join(keys.select("claim_id", "__dx"), "claim_id", "left").select(
+            "claim_id", *[(F.col(c) * factor).cast(MONEY_SUM if c != "UNITS" else "bigint").alias(c)
+                          for c in ("LINE_ALLOWED", "LINE_CHARGE", "UNITS", "LINE_PAID")])
     payers = F.broadcast(dim_payers.select("payer_key", "payer_type").dropDuplicates(["payer_key"]))
     places = F.broadcast(dim_place.select("place_of_service_key", "place_of_service_code",
                                           "place_of_service_name", "place_of_service_description"))

@@ -154,3 +154,38 @@ def test_sample_cohort_nested_and_repeatable(spark):
     small = {r[0] for r in membership.sample_member_cohort(enr, 0.2).collect()}
     large = {r[0] for r in membership.sample_member_cohort(enr.repartition(7), 0.5).collect()}
     assert small <= large and 40 < len(small) < 120
+
+
+def test_member_months_relabel_overflow(spark):
+    enr = spark.createDataFrame([("M2", "Medicaid", dt.date(2025, 11, 15), dt.date(2026, 2, 20), 2025)],
+                                "member_id string, payer_type string, eligibility_start_date date, "
+                                "eligibility_end_date date, enroll_year int")
+    out = membership.expand_member_months(enr, dt.date(2025, 12, 31), overflow="relabel").collect()
+    got = sorted((r["Date_ID"], r["year"], r["eligibility_end_date"]) for r in out)
+    assert got == [(dt.date(2025, 1, 1), 2025, dt.date(2025, 12, 31)), (dt.date(2025, 2, 1), 2025, dt.date(2025, 12, 31)),
+                   (dt.date(2025, 11, 1), 2025, dt.date(2026, 2, 20)), (dt.date(2025, 12, 1), 2025, dt.date(2026, 2, 20))]
+
+
+def test_header_view_fan_out_multiplies_by_diagnoses(spark):
+    from claimforge.operators import reports
+    fh = spark.createDataFrame([("C1", "K1", 20250318, "I", None, None, None, None)],
+                               "claim_id string, claim_fact_header_key string, date_key int, claim_type string, "
+                               "member_key string, provider_key string, place_of_service_key string, payer_key string")
+    fl = spark.createDataFrame([("C1", Decimal("527.00"), Decimal("850.00"), 1, Decimal("527.00"))],
+                               "claim_id string, line_allowed decimal(18,2), line_charge decimal(18,2), units int, "
+                               "line_paid decimal(18,2)")
+    br = spark.createDataFrame([("K1", 1), ("K1", 2), ("K1", 4)], "claim_fact_header_key string, diagnosis_seq int")
+    empty = {
+        "members": "member_key string, member_id string, gender string, age double",
+        "providers": "provider_key string, rendering_npi string, billing_npi string, taxonomies string, "
+                     "provider_specialty string",
+        "place": "place_of_service_key string, place_of_service_code string, place_of_service_name string, "
+                 "place_of_service_description string",
+        "payers": "payer_key string, payer_type string",
+    }
+    dims = {k: spark.createDataFrame([], v) for k, v in empty.items()}
+    args = (fh, fl, dims["members"], dims["providers"], dims["place"], dims["payers"])
+    plain = reports.claim_header_view(*args).first()
+    fanned = reports.claim_header_view(*args, bridge=br, fan_out=True).first()
+    assert plain["LINE_CHARGE"] == Decimal("850.00") and fanned["LINE_CHARGE"] == Decimal("2550.00")
+    assert plain["CLAIM_DATE"] == dt.date(2025, 3, 18)
