@@ -17,6 +17,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table with its delivered columns."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_raw(spark: SparkSession, data_dir: str, name: str, balance: bool = True) -> DataFrame:
+    """Read one raw table with its delivered columns.
+
+    A delivery written as one large row group is read by a single task, and
+    every row-wise cleaning step after it would run on one core.  With
+    ``balance``, such a table (fewer read splits than the session's
+    parallelism) is spread over the cores once, right after the scan.  Large
+    inputs have many splits and are read as they are.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if balance and name in DELIVERY_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
