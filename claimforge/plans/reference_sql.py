@@ -603,3 +603,49 @@ SELECT q.rendering_npi, q.provider_specialty, q.claims, q.avg_paid, s.peer_mean,
        coalesce(abs(CASE WHEN s.peer_std <> 0 AND s.peers >= 2 THEN (q.avg_paid - s.peer_mean) / s.peer_std END) > 3,
                 false) AS outlier
 FROM q JOIN s USING (provider_specialty)""".replace("\n, v AS", ", v AS", 1))
+
+_GOLD_COUNTS = """
+SELECT 'dim_payers' AS table_name, count(*) AS row_count FROM dim_payers
+UNION ALL SELECT 'dim_members', count(*) FROM dim_members
+UNION ALL SELECT 'dim_providers', count(*) FROM dim_providers
+UNION ALL SELECT 'dim_diagnosis_codes', count(*) FROM dim_diagnosis_codes
+UNION ALL SELECT 'dim_procedures_codes', count(*) FROM dim_procedure_codes
+UNION ALL SELECT 'dim_revenue_codes', count(*) FROM dim_revenue_codes
+UNION ALL SELECT 'dim_place_of_service', count(*) FROM dim_place_of_service
+UNION ALL SELECT 'dim_date', date_diff('day', min(service_from_date), max(service_from_date)) + 1 FROM silver_headers
+UNION ALL SELECT 'fact_claim_header', count(*) FROM fact_claim_header
+UNION ALL SELECT 'fact_claim_line', count(*) FROM fact_claim_line
+UNION ALL SELECT 'bridge_claim_diagnosis', count(*) FROM bridge_claim_diagnosis
+UNION ALL SELECT 'fact_membership', count(*) FROM fact_membership {membership_filter}
+UNION ALL SELECT 'mart_payer_month', count(*) FROM mart_payer_month
+UNION ALL SELECT 'fact_claim_header_view', count(DISTINCT h.claim_id)
+          FROM fact_claim_header h JOIN fact_claim_line l ON l.claim_id = h.claim_id
+UNION ALL SELECT 'fact_claim_line_view', count(*)
+          FROM fact_claim_header h JOIN fact_claim_line l ON l.claim_id = h.claim_id"""
+
+REFRESH_ALL_LAYERS = _q(_GOLD_COUNTS.format(membership_filter=""))
+EXPORT_GOLD_CSV = _q(_GOLD_COUNTS.format(membership_filter="WHERE year(year_month_date) <= 2025"))
+
+INGEST_RAW_DELIVERIES = _q("""
+SELECT 'bronze-1' AS run_id, 'bronze' AS layer, source, 'bronze.' || source AS target, 'SUCCESS' AS status,
+       rows_read, rows_read AS rows_written
+FROM (SELECT 'claim_headers' AS source, count(*) AS rows_read FROM claim_headers
+      UNION ALL SELECT 'claim_lines', count(*) FROM claim_lines
+      UNION ALL SELECT 'claim_diagnoses', count(*) FROM claim_diagnoses
+      UNION ALL SELECT 'enrollments', count(*) FROM enrollments
+      UNION ALL SELECT 'providers', count(*) FROM providers
+      UNION ALL SELECT 'pharmacy_claims', count(*) FROM pharmacy_claims)""")
+
+READ_LAYER_TABLE = _q("""
+SELECT *, 'bronze-1' AS run_id, TIMESTAMP '2026-01-01 00:00:00' AS ingestion_timestamp FROM claim_lines""")
+
+APPEND_EVOLVING_SCHEMA = _q("""
+SELECT claim_id, member_id, claim_type, payer_type, NULL::VARCHAR AS ndc, NULL::VARCHAR AS fill_date,
+       service_from_date, source_file, received_at FROM claim_headers
+UNION ALL
+SELECT claim_id, member_id, claim_type, payer_type, ndc, fill_date, NULL::VARCHAR, source_file, received_at
+FROM pharmacy_claims""")
+
+WRITE_PARTITIONED_BY_BATCH = _q("""
+SELECT * FROM claim_lines WHERE source_file = (
+  SELECT source_file FROM claim_lines ORDER BY received_at DESC, source_file DESC LIMIT 1)""")
