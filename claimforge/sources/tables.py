@@ -11,7 +11,6 @@ while writing, so nothing is computed twice.
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Iterable, Sequence
 

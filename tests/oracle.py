@@ -36,7 +36,7 @@ def _norm(v):
             return "nan"
         return float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
-        return v.quantize(decimal.Decimal("0.01")) if v == v.to_integral_value() or True else v
+        return v.quantize(decimal.Decimal("0.01"))
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)

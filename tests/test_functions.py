@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from claimforge.functions import hash_key, parse_date, rx_flag, to_int, to_money
 from claimforge.operators.cleaning import trim_strings
