@@ -219,20 +219,27 @@ def claims_by_dimension(
             *[F.sum(c).cast(MONEY_SUM).alias(c) for c in money_cols],
         ).select(F.lit(name).alias("dimension"), "code", "claims", *money_cols)
 
-    payers = F.broadcast(dim_payers.select("payer_key", "payer_type").dropDuplicates(["payer_key"]))
-    places = F.broadcast(dim_place.select("place_of_service_key", "place_of_service_code"))
-    by_payer = rollup(h.join(payers, "payer_key", "left"), "payer", "payer_type")
-    by_place = rollup(h.join(places, "place_of_service_key", "left"), "place_of_service", "place_of_service_code")
-    # Providers grow with the data: aggregate per provider key first, then look up the code.
-    prov_sums = h.groupBy("provider_key").agg(
-        F.count(F.lit(1)).alias("claims"), *[F.sum(c).alias(c) for c in money_cols])
-    by_provider = (
-        prov_sums.join(dim_providers.select("provider_key", "rendering_npi"), "provider_key", "left")
-        .groupBy(F.col("rendering_npi").alias("code"))
-        .agg(F.sum("claims").cast("bigint").alias("claims"),
-             *[F.sum(c).cast(MONEY_SUM).alias(c) for c in money_cols])
-        .select(F.lit("provider").alias("dimension"), "code", "claims", *money_cols)
+    # Header dimensions in one aggregate: each claim contributes one row per
+    # dimension (payer, provider, place), grouped by (dimension, key); keys are
+    # then turned into codes by one lookup of the aggregated rows.
+    per_dimension = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("dimension"), F.col(key).alias("key"))
+        for name, key in (("payer", "payer_key"), ("provider", "provider_key"),
+                          ("place_of_service", "place_of_service_key"))]))
+    stacked = h.select(*money_cols, per_dimension.alias("d")).select("d.dimension", "d.key", *money_cols)
+    header_groups = stacked.groupBy("dimension", "key").agg(
+        F.count(F.lit(1)).alias("claims"), *[F.sum(c).cast(MONEY_SUM).alias(c) for c in money_cols])
+    key_codes = (
+        dim_payers.select(F.lit("payer").alias("dimension"), F.col("payer_key").alias("key"),
+                          F.col("payer_type").alias("code")).dropDuplicates(["key"])
+        .unionByName(dim_place.select(F.lit("place_of_service").alias("dimension"),
+                                      F.col("place_of_service_key").alias("key"),
+                                      F.col("place_of_service_code").alias("code")))
+        .unionByName(dim_providers.select(F.lit("provider").alias("dimension"), F.col("provider_key").alias("key"),
+                                          F.col("rendering_npi").alias("code")))
     )
+    by_header = header_groups.join(key_codes, ["dimension", "key"], "left").select(
+        "dimension", "code", "claims", *money_cols)
     # Procedures: per (claim, procedure) first so a claim counts once per code.
     procs = F.broadcast(dim_procedures.select("procedure_code_key", "procedure_code"))
     lines = (
@@ -249,8 +256,7 @@ def claims_by_dimension(
         .select("claim_fact_header_key", "diagnosis_code")
     )
     by_diagnosis = rollup(h.join(claim_codes, "claim_fact_header_key", "inner"), "diagnosis", "diagnosis_code")
-    return (by_payer.unionByName(by_provider).unionByName(by_place)
-            .unionByName(by_procedure).unionByName(by_diagnosis))
+    return by_header.unionByName(by_procedure).unionByName(by_diagnosis)
 
 
 def diagnosis_spend_rows(
