@@ -11,14 +11,47 @@ DELIVERY_TABLES = (
 # Fixed reference sets.
 REFERENCE_TABLES = ("payers", "diagnosis_codes", "procedure_codes", "revenue_codes", "place_codes")
 
+# Delivered layout of each raw table: every value is text except the delivery
+# file's arrival time and the payer id.  Reading with the declared layout
+# skips schema inference; a column a delivery lacks reads as null.
+RAW_SCHEMAS = {
+    "claim_headers": (
+        "claim_id string, member_id string, claim_type string, payer_type string, service_from_date string, "
+        "service_to_date string, place_of_service_code string, billing_npi string, rendering_npi string, "
+        "provider_specialty string, taxonomies_id string, year string, source_file string, received_at timestamp"),
+    "claim_lines": (
+        "claim_id string, service_line_number string, procedure_code string, units string, revenue_code string, "
+        "line_charge string, line_allowed string, line_paid string, source_file string, received_at timestamp"),
+    "claim_diagnoses": (
+        "claim_id string, diagnosis_seq string, diagnosis_code string, source_file string, received_at timestamp"),
+    "enrollments": (
+        "member_id string, gender string, birth_date string, state string, zip3 string, payer_type string, "
+        "eligibility_start_date string, eligibility_end_date string, enroll_year string, source_file string, "
+        "received_at timestamp"),
+    "providers": (
+        "rendering_npi string, billing_npi string, provider_name string, provider_specialty string, "
+        "taxonomies string"),
+    "pharmacy_claims": (
+        "claim_id string, member_id string, claim_type string, payer_type string, ndc string, fill_date string, "
+        "paid_date string, quantity string, days_supply string, billed_amount string, allowed_amount string, "
+        "paid_amount string, member_cost_share string, pharmacy_npi string, source_file string, "
+        "received_at timestamp"),
+    "payers": "payer_id bigint, payer_name string",
+    "diagnosis_codes": "diagnosis_code string, short_description string, long_description string",
+    "procedure_codes": "hcpc string, long_description string, short_description string, coverage_status_code string",
+    "revenue_codes": "revenue_code string, description string",
+    "place_codes": "Place_of_Service_Code string, Place_of_Service_Name string, Place_of_Service_Description string",
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of a raw table under ``data_dir`` (a local path or a URI)."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_raw(spark: SparkSession, data_dir: str, name: str, balance: bool = True) -> DataFrame:
-    """Read one raw table with its delivered columns.
+def read_raw(spark: SparkSession, data_dir: str, name: str, balance: bool = True,
+             declared: bool = True) -> DataFrame:
+    """Read one raw table with its delivered columns (the declared layout when known).
 
     A delivery written as one large row group is read by a single task, and
     every row-wise cleaning step after it would run on one core.  With
@@ -26,7 +59,10 @@ def read_raw(spark: SparkSession, data_dir: str, name: str, balance: bool = True
     parallelism) is spread over the cores once, right after the scan.  Large
     inputs have many splits and are read as they are.
     """
-    df = spark.read.parquet(table_path(data_dir, name))
+    reader = spark.read
+    if declared and name in RAW_SCHEMAS:
+        reader = reader.schema(RAW_SCHEMAS[name])
+    df = reader.parquet(table_path(data_dir, name))
     if balance and name in DELIVERY_TABLES:
         cores = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
