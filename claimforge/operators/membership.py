@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimforge.functions import is_blank
+from claimforge.functions import is_blank, year_month
 
 DEFAULT_HORIZON = _dt.date(2025, 12, 31)
 
@@ -243,3 +243,26 @@ def bucket_place_codes(headers: DataFrame, keep: Iterable[str] = ("11", "21", "2
     code = F.upper(F.trim(F.col("place_of_service_code")))
     bucket = F.when(code.isin(*list(keep)), code).otherwise(F.lit("OTHER"))
     return headers.groupBy(bucket.alias("place_bucket")).agg(F.count(F.lit(1)).alias("claims"))
+
+
+def readmissions_by_payer_month(headers: DataFrame, window_days: int = 30) -> DataFrame:
+    """Institutional admissions and 30-day readmissions per payer and admission month.
+
+    An admission is a current institutional claim ('I') with a member and a
+    service start.  Its discharge is service_to_date when valid, else the
+    start.  It counts as readmitted when another institutional claim of the
+    same member starts 1 to ``window_days`` days after that discharge.
+    Each member's distinct admission start days are gathered into one sorted
+    array (at most one entry per calendar day, whatever the claim volume) and
+    every admission checks that array; no pairs of claims are formed.
+    """
+    start, end = F.col("service_from_date"), F.col("service_to_date")
+    adm = headers.filter((F.upper(F.trim("claim_type")) == "I") & ~is_blank("member_id") & start.isNotNull()).select(
+        "member_id", "payer_type", start.alias("s"),
+        F.when(end.isNotNull() & (end >= start), end).otherwise(start).alias("e"))
+    starts = adm.groupBy("member_id").agg(F.array_sort(F.collect_set("s")).alias("starts"))
+    flagged = adm.join(starts, "member_id", "inner").withColumn(
+        "readmitted", F.exists("starts", lambda d: (d > F.col("e")) & (d <= F.date_add(F.col("e"), window_days))))
+    g = flagged.groupBy("payer_type", year_month("s").alias("year_month")).agg(
+        F.count(F.lit(1)).alias("admissions"), F.count(F.when(F.col("readmitted"), 1)).alias("readmissions"))
+    return g.withColumn("readmission_rate", (F.col("readmissions") / F.col("admissions")).cast("double"))

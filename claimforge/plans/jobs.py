@@ -453,3 +453,8 @@ def member_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected next-year cost per member relative to the average member."""
     wh = _wh(spark, data_dir)
     return models.member_risk_scores(wh.dim_members, wh.headers, wh.diagnoses, wh.fact_claim_line)
+
+
+def readmissions_by_payer_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Institutional admissions and 30-day readmissions per payer and month."""
+    return membership.readmissions_by_payer_month(_wh(spark, data_dir).headers)

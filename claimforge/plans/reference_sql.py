@@ -649,3 +649,17 @@ FROM pharmacy_claims""")
 WRITE_PARTITIONED_BY_BATCH = _q("""
 SELECT * FROM claim_lines WHERE source_file = (
   SELECT source_file FROM claim_lines ORDER BY received_at DESC, source_file DESC LIMIT 1)""")
+
+READMISSIONS_BY_PAYER_MONTH = _q(f"""
+, adm AS (SELECT member_id, payer_type, service_from_date AS s,
+                 CASE WHEN service_to_date IS NOT NULL AND service_to_date >= service_from_date
+                      THEN service_to_date ELSE service_from_date END AS e
+          FROM silver_headers
+          WHERE upper(trim(claim_type, ' ')) = 'I' AND NOT {_blank('member_id')} AND service_from_date IS NOT NULL)
+SELECT payer_type, strftime(s, '%Y-%m') AS year_month, count(*) AS admissions,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM adm b WHERE b.member_id = a.member_id
+                                      AND b.s > a.e AND b.s <= a.e + INTERVAL 30 DAY)) AS readmissions,
+       (count(*) FILTER (WHERE EXISTS (SELECT 1 FROM adm b WHERE b.member_id = a.member_id
+                                       AND b.s > a.e AND b.s <= a.e + INTERVAL 30 DAY)))::DOUBLE / count(*)
+         AS readmission_rate
+FROM adm a GROUP BY 1, 2""".replace("\n, adm AS", ", adm AS", 1))
