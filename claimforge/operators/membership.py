@@ -27,7 +27,7 @@ def expand_member_months(enrollments: DataFrame, horizon: _dt.date = DEFAULT_HOR
     last day; Date_ID is the first day of that month.  With ``overflow`` =
     'relabel', anniversaries after the horizon's year are kept but relabelled
     to the same month of the horizon's year, with the end date set to the
-    horizon, as the original membership export did.
+    horizon, for exports that must end in the horizon's year.
     """
     if overflow == "relabel":
         return _relabelled_member_months(enrollments, horizon)
