@@ -1,5 +1,7 @@
 """Column functions: parsing, keys and flags on hand-made edge cases."""
 
+# Claim, member and provider rows built in these tests are made up for the tests.
+
 from __future__ import annotations
 
 import datetime as dt

@@ -1,5 +1,7 @@
 """Operators on small tables built here, including odd rows (nulls, repeats, ties)."""
 
+# Claim, member and provider rows built in these tests are made up for the tests.
+
 from __future__ import annotations
 
 import datetime as dt

@@ -1,5 +1,7 @@
 """The stored load: idempotent reruns, lineage checks, batch selection and export round trips."""
 
+# Claim, member and provider rows built in these tests are made up for the tests.
+
 from __future__ import annotations
 
 import datetime as dt
