@@ -23,6 +23,18 @@ def _date_key(col: str) -> F.Column:
     return F.date_format(F.col(col), "yyyyMMdd").cast("int")
 
 
+def spread_key(key: str, unique: str) -> F.Column:
+    """A join key whose null or blank values are replaced by distinct values that never match.
+
+    Rows without a lookup key cannot find a partner, but left as null or ''
+    they would all hash to one shuffle partition; tagging them with the
+    row's own unique id (behind a NUL character no real key starts with)
+    spreads them evenly at no extra cost.
+    """
+    k = F.col(key)
+    return F.when(k.isNull() | (F.trim(k) == ""), F.concat(F.lit("\u0000"), F.col(unique))).otherwise(k)
+
+
 def fact_claim_header(
     headers: DataFrame,
     dim_payers: DataFrame,
@@ -39,11 +51,15 @@ def fact_claim_header(
         "claim_id", "member_id", "payer_type", "rendering_npi", "place_of_service_code",
         "service_from_date", "service_to_date", "claim_type",
     )
+    # members and providers grow with the data and are joined by shuffle: keys
+    # without a value are spread so they do not pile into one partition
     joined = (
         h.join(payers, "payer_type", "left")
         .join(places, "place_of_service_code", "left")
-        .join(members, "member_id", "left")
-        .join(providers, "rendering_npi", "left")
+        .withColumn("__member", spread_key("member_id", "claim_id"))
+        .join(members.withColumnRenamed("member_id", "__member"), "__member", "left")
+        .withColumn("__npi", spread_key("rendering_npi", "claim_id"))
+        .join(providers.withColumnRenamed("rendering_npi", "__npi"), "__npi", "left")
     )
     return joined.select(
         "claim_id",
