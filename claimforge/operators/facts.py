@@ -115,6 +115,18 @@ def fact_claim_line(
     )
 
 
+def lines_with_keys(lines: DataFrame, dim_procedures: DataFrame, dim_revenue: DataFrame) -> DataFrame:
+    """Lines with procedure and revenue keys and claim_fact_header_key = hash of claim_id.
+
+    Unlike the line fact, the claim key is not looked up in the headers, so
+    it is set for orphan lines too.
+    """
+    procs = F.broadcast(dim_procedures.select("procedure_code", "procedure_code_key"))
+    revs = F.broadcast(dim_revenue.select("revenue_code", "revenue_code_key"))
+    return (lines.join(procs, "procedure_code", "left").join(revs, "revenue_code", "left")
+            .withColumn("claim_fact_header_key", hash_key("claim_id")))
+
+
 def bridge_claim_diagnosis(
     diagnoses: DataFrame,
     fact_header: DataFrame,

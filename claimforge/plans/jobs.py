@@ -147,35 +147,35 @@ def diagnosis_spend_rows(spark: SparkSession, data_dir: str, primary_only: bool
 def top_providers_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
     return reports.top_providers_by_spend(wh.bridge_claim_diagnosis, wh.fact_claim_header,
-                                          wh.fact_claim_line, wh.dim_providers)
+                                          wh.lines_by_claim_key, wh.dim_providers)
 
 
 def top_procedures_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
-    return reports.top_procedures_by_spend(wh.bridge_claim_diagnosis, wh.fact_claim_line, wh.dim_procedure_codes)
+    return reports.top_procedures_by_spend(wh.bridge_claim_diagnosis, wh.lines_by_claim_key, wh.dim_procedure_codes)
 
 
 def top_procedures_by_avg_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
-    return reports.top_procedures_by_avg_cost(wh.bridge_claim_diagnosis, wh.fact_claim_line,
+    return reports.top_procedures_by_avg_cost(wh.bridge_claim_diagnosis, wh.lines_by_claim_key,
                                               wh.dim_procedure_codes)
 
 
 def top_diagnoses_by_avg_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
-    return reports.top_diagnoses_by_avg_cost(wh.dim_diagnosis_codes, wh.bridge_claim_diagnosis, wh.fact_claim_line)
+    return reports.top_diagnoses_by_avg_cost(wh.dim_diagnosis_codes, wh.bridge_claim_diagnosis, wh.lines_by_claim_key)
 
 
 def top_primary_diagnoses_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
     return reports.top_primary_diagnoses_by_spend(wh.dim_diagnosis_codes, wh.bridge_claim_diagnosis,
-                                                  wh.fact_claim_line)
+                                                  wh.lines_by_claim_key)
 
 
 def top_primary_diagnoses_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
     return reports.top_primary_diagnoses_by_volume(wh.dim_diagnosis_codes, wh.bridge_claim_diagnosis,
-                                                   wh.fact_claim_line)
+                                                   wh.lines_by_claim_key)
 
 
 # --------------------------------------------------------------- membership

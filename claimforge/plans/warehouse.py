@@ -134,6 +134,16 @@ class Warehouse:
         """
         return facts.impute_with_flags(self.current_lines)
 
+    @cached_property
+    def lines_by_claim_key(self) -> DataFrame:
+        """Imputed current lines with procedure and revenue keys and the hashed claim key.
+
+        The key is computed from the claim id without looking the header up,
+        so it is also set for orphan lines; reports that join it to the
+        diagnosis bridge (whose claims all have headers) drop those lines.
+        """
+        return facts.lines_with_keys(self.line_measures, self.dim_procedure_codes, self.dim_revenue_codes)
+
     @cached_property
     def bridge_claim_diagnosis(self) -> DataFrame:
         return facts.bridge_claim_diagnosis(self.diagnoses, self.fact_claim_header, self.dim_diagnosis_codes)
