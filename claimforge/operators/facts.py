@@ -72,6 +72,19 @@ def fact_claim_header(
     )
 
 
+def header_keys(headers: DataFrame, dim_payers: DataFrame) -> DataFrame:
+    """The header fact's key columns without its member, provider and place lookups.
+
+    One row per current claim (like the header fact): claim_id,
+    claim_fact_header_key, date_key, service_from_date and payer_key.  Jobs
+    that need only these skip building the larger dimensions.
+    """
+    payers = F.broadcast(dim_payers.select("payer_type", "payer_key").dropDuplicates(["payer_type"]))
+    return headers.select("claim_id", "payer_type", "service_from_date").join(payers, "payer_type", "left").select(
+        "claim_id", hash_key("claim_id").alias("claim_fact_header_key"),
+        _date_key("service_from_date").alias("date_key"), "service_from_date", "payer_key")
+
+
 def impute_with_flags(df: DataFrame, cols=MEASURES) -> DataFrame:
     """For each measure: a null becomes zero and ``<c>_imputed_flag`` is 1."""
     types = dict(df.dtypes)

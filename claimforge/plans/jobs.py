@@ -286,7 +286,7 @@ def orphan_claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def denial_rate_by_payer_month(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
-    return analytics.denial_rate_by_payer_month(wh.line_measures, wh.fact_claim_header)
+    return analytics.denial_rate_by_payer_month(wh.line_measures, wh.header_keys)
 
 
 def pharmacy_spend_by_payer_month(spark: SparkSession, data_dir: str) -> DataFrame:

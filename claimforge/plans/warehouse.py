@@ -120,9 +120,14 @@ class Warehouse:
         return facts.fact_claim_header(self.headers, self.dim_payers, self.dim_members,
                                        self.dim_providers, self.dim_place_of_service)
 
+    @cached_property
+    def header_keys(self) -> DataFrame:
+        """Key columns of the header fact (claim and date keys, payer key), one row per claim."""
+        return facts.header_keys(self.headers, self.dim_payers)
+
     @cached_property
     def fact_claim_line(self) -> DataFrame:
-        return facts.fact_claim_line(self.current_lines, self.fact_claim_header,
+        return facts.fact_claim_line(self.current_lines, self.header_keys,
                                      self.dim_procedure_codes, self.dim_revenue_codes)
 
     @cached_property
@@ -146,7 +151,7 @@ class Warehouse:
 
     @cached_property
     def bridge_claim_diagnosis(self) -> DataFrame:
-        return facts.bridge_claim_diagnosis(self.diagnoses, self.fact_claim_header, self.dim_diagnosis_codes)
+        return facts.bridge_claim_diagnosis(self.diagnoses, self.header_keys, self.dim_diagnosis_codes)
 
     @cached_property
     def member_months(self) -> DataFrame:
@@ -159,7 +164,7 @@ class Warehouse:
     # ------------------------------------------------------ marts, views
     @cached_property
     def mart_payer_month(self) -> DataFrame:
-        return reports.mart_payer_month(self.line_measures, self.fact_claim_header)
+        return reports.mart_payer_month(self.line_measures, self.header_keys)
 
     @cached_property
     def claim_header_view(self) -> DataFrame:
