@@ -332,7 +332,8 @@ def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
-    return quality.reconcile_financials(wh.current_lines, wh.fact_claim_line, wh.fact_claim_header,
+    # orphan lines are those whose claim id has no header; the header keys hold the same claim ids
+    return quality.reconcile_financials(wh.current_lines, wh.fact_claim_line, wh.header_keys,
                                         wh.mart_payer_month)
 
 
