@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimforge.llm import packing, personal_data, quality_rules, secret_scan, toxicity, url_filter
+from claimforge.llm import packing, personal_data, quality_rules, secret_scan, set_join, toxicity, url_filter
 
 #: Which parts of the web are taken and which are not, whatever their addresses say.
 URL_RULES = (
@@ -75,3 +75,8 @@ def documents_by_quality(spark: SparkSession, folder: str) -> DataFrame:
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          failed.alias("base_failed"), (~failed & (F.size("failed") == 0)).alias("kept"), "failed")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85% of their four-word runs."""
+    return set_join.similar_groups(_table(spark, folder, "documents"), size=4, percent=85)

@@ -166,9 +166,10 @@ def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def distinct_per_text(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct values in ascending order, and the new bounds."""
-    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    order = np.lexsort((values, owner))
-    values, owner = values[order], owner[order]
+    values = values.copy()
+    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+        values[a:b].sort()
     new = np.ones(len(values), bool)
-    new[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
-    return values[new], np.searchsorted(owner[new], np.arange(len(bounds)))
+    new[1:] = values[1:] != values[:-1]
+    new[bounds[:-1][bounds[:-1] < len(values)]] = True
+    return values[new], np.concatenate([[0], np.cumsum(new)])[bounds]
