@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimforge.llm import packing, personal_data, quality_rules, secret_scan, set_join, toxicity, url_filter
+from claimforge.llm import decontamination, packing, personal_data, quality_rules, secret_scan, set_join, toxicity, url_filter
 
 #: Which parts of the web are taken and which are not, whatever their addresses say.
 URL_RULES = (
@@ -80,3 +80,8 @@ def documents_by_quality(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85% of their four-word runs."""
     return set_join.similar_groups(_table(spark, folder, "documents"), size=4, percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain items of the benchmark, and which."""
+    return decontamination.leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

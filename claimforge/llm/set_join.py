@@ -330,3 +330,15 @@ def similar_groups(documents: DataFrame, size: int, percent: int) -> DataFrame:
                     F.when(F.col("doc_id").isNotNull(), F.when(F.col("n_shingles") > 0, F.col("component_id"))
                            .otherwise(F.col("doc_id"))).alias("component_id"),
                     F.coalesce("n_links", F.lit(0)).alias("n_links")))
+
+
+def first_of_groups(documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """The rows of ``documents`` that stay when each group of similar ones keeps only its smallest doc_id.
+
+    Of rows that share this doc_id, one stays.  Rows without a doc_id stay.
+    """
+    groups = stored(similar_groups(documents, size, percent))
+    first = groups.where("doc_id = component_id").select("doc_id").distinct()
+    named = documents.where("doc_id is not null")
+    kept = named.join(first.select(F.col("doc_id").cast(documents.schema["doc_id"].dataType)), "doc_id", "left_semi")
+    return kept.dropDuplicates(["doc_id"]).select(*documents.columns).unionAll(documents.where("doc_id is null"))
