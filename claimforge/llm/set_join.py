@@ -193,7 +193,8 @@ def _meet(percent: int) -> Callable[[pa.Table], pa.Table]:
                 pairs.append((a + left, a + right))
                 continue
             members.append(np.arange(a, a + m))
-            for centre in np.argsort(text_arrays.mix(ids[a:a + m].view(_U64)))[:CENTRES].tolist():
+            # a copy's own changes are rare n-grams and come first; the original has none and stands lowest in the list
+            for centre in np.lexsort((text_arrays.mix(ids[a:a + m].view(_U64)), position[a:a + m]))[:CENTRES].tolist():
                 low, high = np.searchsorted(n[a:a + m], [-(-percent * n[a + centre] // 100), 100 * n[a + centre] // percent + 1])
                 pairs.append((np.full(high - low, a + centre), np.arange(a + low, a + high)))
         left = np.concatenate([p[0] for p in pairs]).astype(np.int64) if pairs else np.zeros(0, np.int64)
@@ -216,7 +217,10 @@ def _meet(percent: int) -> Callable[[pa.Table], pa.Table]:
 
 
 def _overlaps(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """a, b, their sizes and exact overlap, for all ``pairs(a, b)`` of sets in ``texts(set_id, text)``."""
+    """For all ``pairs(a, b)`` of sets in ``texts(set_id, text)``: a, b, na, nb (sizes), exact overlap, and difference.
+
+    The difference holds what only one of the two sets has, if they share most of their n-grams; else it is null.
+    """
     with_b = pairs.join(texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b")), "b")
     both = with_b.join(texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a")), "a")
 
@@ -230,39 +234,80 @@ def _overlaps(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
                         last = ids[first + k]
                         own = next(_sets(texts_a.slice(first + k, 1), size))[1]
                     other = values[bounds[k]:bounds[k + 1]]
-                    at = np.minimum(np.searchsorted(own, other), max(len(own) - 1, 0))
-                    out.append((len(own), len(other), int((own[at] == other).sum()) if len(own) else 0))
-            na, nb, overlap = zip(*out, strict=True) if out else ((), (), ())
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(na, pa.int64()), pa.array(nb, pa.int64()),
-                                              pa.array(overlap, pa.int64())], names=["a", "b", "na", "nb", "overlap"])
+                    same = len(own) + len(other) - len(np.union1d(own, other))
+                    close = 2 * same > max(len(own), len(other))
+                    out.append((len(own), len(other), same, np.setxor1d(own, other).tobytes() if close else None))
+            na, nb, overlap, difference = zip(*out, strict=True) if out else ((), (), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch["a"], batch["b"], pa.array(na, pa.int64()), pa.array(nb, pa.int64()), pa.array(overlap, pa.int64()),
+                 pa.array(difference, pa.binary())], names=["a", "b", "na", "nb", "overlap", "difference"])
+
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(
+        run, "a long, b long, na long, nb long, overlap long, difference binary")
+
+
+def _around_centres(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Links between sets that were compared with the same centre, derived from their differences to it.
 
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long, na long, nb long, overlap long")
+    Two sets differ in what is in exactly one of their two differences.  If
+    their differences are small together, both link through the sets with the
+    smallest differences of each size; else they must share changes, and an
+    index of changes finds such sets.  One link to each component is enough.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        changes = [np.frombuffer(d, _U64) for d in table["difference"].to_pylist()]
+        ids, n, component, centre = (table[c].to_numpy() for c in ("a", "n", "component", "centre"))
+        size, links = np.array([len(c) for c in changes]), []
+
+        def linked(i: int, j: np.ndarray, shared: np.ndarray) -> None:
+            overlap = (n[i] + n[j] - (size[i] + size[j] - 2 * shared)) // 2
+            j = j[_can_link(n[i], n[j], overlap, percent) & (component[j] != component[i])]
+            _, one = np.unique(component[j], return_index=True)
+            links.extend((int(ids[i]), int(ids[k])) for k in j[one])
+
+        for c in np.unique(centre).tolist():
+            own = np.flatnonzero(centre == c)
+            order = own[np.lexsort((size[own], n[own]))]
+            for i in order[np.unique(n[order], return_index=True)[1]].tolist():
+                linked(i, own, np.zeros(len(own), np.int64))
+            main = np.bincount(np.unique(component[own], return_inverse=True)[1])
+            outside = own[component[own] != np.unique(component[own])[main.argmax()]]
+            change = np.concatenate([changes[k] for k in own]) if len(own) else np.zeros(0, _U64)
+            holder = np.repeat(np.arange(len(own)), size[own])
+            by_change = np.argsort(change, kind="stable")
+            change, holder = change[by_change], holder[by_change]
+            for i in outside.tolist():
+                low, high = np.searchsorted(change, changes[i], "left"), np.searchsorted(change, changes[i], "right")
+                shared = np.bincount(holder[text_arrays.ranges(low, high - low)], minlength=len(own))
+                near = np.flatnonzero(shared)
+                linked(i, own[near], shared[near])
+        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
+
+    return run
 
 
 def _open_pairs(percent: int) -> Callable[[pa.Table], pa.Table]:
-    """Pairs of long lists that no known link or bound decides."""
+    """Pairs of long lists that neither known links nor a common centre decide."""
 
     def run(table: pa.Table) -> pa.Table:
-        c = {k: table[k].to_numpy() for k in ("token", "a", "n", "position", "component", "centre", "shared")}
+        c = {k: table[k].to_numpy() for k in ("token", "a", "n", "position", "component", "centre")}
         order = np.lexsort((c["n"], c["token"]))
         c = {k: v[order] for k, v in c.items()}
         cuts = np.flatnonzero(np.concatenate([[True], c["token"][1:] != c["token"][:-1], [True]]))
         found = []
         for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
             part = {k: v[a:b] for k, v in c.items()}
-            top = np.bincount(np.unique(part["component"], return_inverse=True)[1]).argmax()
-            main = np.unique(part["component"])[top]
-            for i in np.flatnonzero(part["component"] != main).tolist():
-                n, p = part["n"], part["position"]
+            n, p, component, centre = (part[k] for k in ("n", "position", "component", "centre"))
+            # the largest part with a common answer is on one side of a pair only
+            groups, group = np.unique(np.where(centre != 0, centre, component), return_inverse=True)
+            main = np.bincount(group).argmax()
+            for i in np.flatnonzero(group != main).tolist():
                 low, high = np.searchsorted(n, [-(-percent * n[i] // 100), 100 * n[i] // percent + 1])
                 j = np.arange(low, high)
-                # each pair once: with the main component, or with later ones of the others
-                j = j[(part["component"][j] != part["component"][i]) & ((part["component"][j] == main) | (j > i))]
+                j = j[((group[j] == main) | (j > i)) & (component[j] != component[i])
+                      & ((centre[j] != centre[i]) | (centre[i] == 0))]
                 most = np.minimum(p[i], p[j]) + np.minimum(n[i] - p[i], n[j] - p[j])
-                same = (part["centre"][j] == part["centre"][i]) & (part["centre"][i] != 0)
-                x, y = part["shared"][i], part["shared"][j]
-                bound = np.minimum(x, y) + np.minimum(n[i] - x, n[j] - y)
-                most = np.where(same, np.minimum(most, bound), most)
                 j = j[_can_link(n[i], n[j], np.minimum(most, np.minimum(n[i], n[j])), percent)]
                 found.append(np.stack([np.minimum(part["a"][i], part["a"][j]), np.maximum(part["a"][i], part["a"][j])]))
         pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
@@ -304,17 +349,23 @@ def similar_groups(documents: DataFrame, size: int, percent: int) -> DataFrame:
     compared = stored(_overlaps(pairs, texts, size))
     links = compared.where(similar).select("a", "b")
     components = connected_components(links)
-    # the overlap with the centre that a set shares most with
-    sides = compared.select("a", F.col("b").alias("centre"), "overlap").unionAll(
-        compared.select(F.col("b").alias("a"), F.col("a").alias("centre"), "overlap"))
-    nearest = (sides.join(members.select("a").distinct(), "a").groupBy("a")
-               .agg(F.max(F.struct("overlap", "centre")).alias("near")))
-    listed = (members.join(components.withColumnRenamed("id", "a"), "a", "left").join(nearest, "a", "left")
-              .select("token", "a", "n", "position", F.coalesce("component", "a").alias("component"),
-                      F.coalesce("near.centre", F.lit(0)).alias("centre"), F.coalesce("near.overlap", F.lit(0)).alias("shared")))
-    more = (listed.groupBy(F.pmod("token", F.lit(buckets)).alias("bucket")).applyInArrow(_open_pairs(percent), "a long, b long")
-            .distinct().join(compared.select("a", "b"), ["a", "b"], "left_anti"))
-    links = links.unionAll(_overlaps(more, texts, size).where(similar).select("a", "b")).checkpoint()
+    # each member of a long list belongs to the centre that most sets were compared with
+    sides = compared.where("difference is not null")
+    sides = sides.select("a", F.col("b").alias("centre"), "difference").unionAll(
+        sides.select(F.col("b").alias("a"), F.col("a").alias("centre"), "difference"))
+    sides = sides.join(members.select("a").distinct(), "a", "left_semi")
+    nearest = (sides.join(sides.groupBy("centre").agg(F.count(F.lit(1)).alias("n_sets")), "centre").groupBy("a")
+               .agg(F.max(F.struct("n_sets", "centre", "difference")).alias("near")).select("a", "near.centre", "near.difference"))
+    in_lists = (members.groupBy("a").agg(F.first("n").alias("n")).join(components.withColumnRenamed("id", "a"), "a", "left")
+                .withColumn("component", F.coalesce("component", "a")).join(nearest, "a", "left"))
+    in_lists = stored(in_lists.withColumn("centre", F.coalesce("centre", F.lit(0))))
+    around = (in_lists.where("centre != 0").groupBy(F.pmod("centre", F.lit(buckets)).alias("bucket"))
+              .applyInArrow(_around_centres(percent), "a long, b long"))
+    listed = members.join(in_lists.select("a", "component", "centre"), "a")
+    more = (listed.groupBy(F.pmod("token", F.lit(buckets)).alias("bucket"))
+            .applyInArrow(_open_pairs(percent), "a long, b long").distinct())
+    rest = _overlaps(more, texts, size).where(similar).select("a", "b")
+    links = links.unionAll(around).unionAll(rest).checkpoint()
 
     # from sets to documents: a group's number is its smallest doc_id
     grouped = sets.join(connected_components(links).withColumnRenamed("id", "set_id"), "set_id", "left")
