@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimforge.llm import decontamination, packing, personal_data, quality_rules, secret_scan, set_join, toxicity, url_filter
+from claimforge.llm import decontamination, packing, paragraph_dedup, personal_data, quality_rules, secret_scan, set_join, toxicity, url_filter
 
 #: Which parts of the web are taken and which are not, whatever their addresses say.
 URL_RULES = (
@@ -85,3 +85,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain items of the benchmark, and which."""
     return decontamination.leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def repeated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that documents repeat, with the occurrence of each that stays."""
+    return paragraph_dedup.repeated_passages(_table(spark, folder, "documents"))
