@@ -343,7 +343,7 @@ def similar_groups(documents: DataFrame, size: int, percent: int) -> DataFrame:
     members = met.where("b is null").drop("b")
     wanted = (pairs.select("a").unionAll(pairs.select(F.col("b").alias("a"))).unionAll(members.select("a")).distinct()
               .select(F.col("a").alias("set_id")).join(sets, "set_id"))
-    texts = stored(known.join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["set_id"]).select("set_id", "text"))
+    texts = stored(known.join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"]).select("set_id", "text"))
 
     similar = F.expr(f"100 * overlap >= {percent} * (na + nb - overlap)")
     compared = stored(_overlaps(pairs, texts, size))
