@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimforge.llm import decontamination, packing, paragraph_dedup, personal_data, quality_rules, secret_scan, set_join, toxicity, url_filter
+from claimforge.llm import decontamination, packing, paragraph_dedup, personal_data, quality_rules, secret_scan, set_join, substring_dedup, toxicity, url_filter
 
 #: Which parts of the web are taken and which are not, whatever their addresses say.
 URL_RULES = (
@@ -90,3 +90,10 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that documents repeat, with the occurrence of each that stays."""
     return paragraph_dedup.repeated_passages(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats earlier strings of 100 bytes, and a digest of the rest."""
+    cut = substring_dedup.without_repeats(_table(spark, folder, "documents"), length=100)
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
