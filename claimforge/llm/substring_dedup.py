@@ -27,6 +27,8 @@ from claimforge.llm.common import stored
 
 #: Bytes of the pieces whose smallest hash is a string's anchor.
 PIECE = 32
+#: Groups of anchors that a task takes one after the other, so that it holds little text at once.
+GROUPS_PER_TASK = 32
 
 _U64 = np.uint64
 
@@ -161,7 +163,7 @@ def without_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     known = rows.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
-    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = GROUPS_PER_TASK * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     anchors = _anchors(known, length)
     repeated = anchors.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1").select("anchor")
     pieces = _pieces(known, anchors.join(repeated, "anchor", "left_semi"), length)
