@@ -97,10 +97,12 @@ def utilizing_members(headers: DataFrame) -> DataFrame:
     """Distinct members with a claim per payer and claim year.
 
     Computed as a distinct of (payer, year, member) followed by a count, which
-    Spark runs as two ordinary aggregates with map-side combining.
+    Spark runs as two ordinary aggregates with map-side combining.  A group
+    whose claims name no member is listed with 0.
     """
-    members = headers.filter(~is_blank("member_id")).select("payer_type", "year", "member_id").distinct()
-    return members.groupBy("payer_type", "year").agg(F.count(F.lit(1)).alias("utilization"))
+    member = F.when(~is_blank("member_id"), F.col("member_id")).alias("member_id")
+    members = headers.select("payer_type", "year", member).distinct()
+    return members.groupBy("payer_type", "year").agg(F.count("member_id").alias("utilization"))
 
 
 def membership_vs_utilization(member_months: DataFrame, headers: DataFrame) -> DataFrame:

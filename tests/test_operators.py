@@ -191,3 +191,13 @@ def test_header_view_fan_out_multiplies_by_diagnoses(spark):
     fanned = reports.claim_header_view(*args, bridge=br, fan_out=True).first()
     assert plain["LINE_CHARGE"] == Decimal("850.00") and fanned["LINE_CHARGE"] == Decimal("2550.00")
     assert plain["CLAIM_DATE"] == dt.date(2025, 3, 18)
+
+
+def test_utilizing_members_keeps_groups_without_members(spark):
+    from claimforge.operators.membership import utilizing_members
+
+    # made-up claims; the second group names no member
+    headers = spark.createDataFrame(
+        [("Medicare", 2024, "M1"), ("Medicare", 2024, "M1"), ("Medicare", 2024, " "), ("Medicaid", 2024, None), ("Medicaid", 2024, "")],
+        "payer_type string, year int, member_id string")
+    assert {tuple(r) for r in utilizing_members(headers).collect()} == {("Medicare", 2024, 1), ("Medicaid", 2024, 0)}
