@@ -46,17 +46,6 @@ def _set_ids(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return text_arrays.mix((total[bounds[1:]] - total[bounds[:-1]]) + np.diff(bounds).astype(_U64)).view(np.int64)
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Bytes of equal weight together, which compresses sorted numbers well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
-
-
-def _unpack(packed: Iterable[bytes], kind: str) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    parts = [np.ascontiguousarray(np.frombuffer(p, np.uint8).reshape(width, -1).T).view(kind).ravel() for p in packed]
-    return np.concatenate(parts) if parts else np.zeros(0, kind)
-
-
 def _needed(n: np.ndarray, percent: int) -> np.ndarray:
     """Least overlap of a set of ``n`` with any similar set."""
     return -(-percent * n // 100)
@@ -96,11 +85,11 @@ def frequent_shingles(documents: DataFrame, size: int, buckets: int) -> tuple[np
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=_U64))
             filled = np.flatnonzero(np.diff(cuts))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(filled, pa.int32()), pa.array([_pack(low[cuts[b]:cuts[b + 1]]) for b in filled], pa.binary())],
+                [pa.array(filled, pa.int32()), pa.array([text_arrays.pack(low[cuts[b]:cuts[b + 1]]) for b in filled], pa.binary())],
                 names=["bucket", "shingles"])
 
     def count(table: pa.Table) -> pa.Table:
-        values = _unpack(table["shingles"].to_pylist(), "<u4")
+        values = text_arrays.unpack(table["shingles"].to_pylist(), "<u4")
         values.sort()
         first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
         n = np.diff(np.append(first, len(values)))
@@ -146,7 +135,7 @@ def _prefixes(documents: DataFrame, size: int, percent: int, buckets: int) -> Da
             filled = np.flatnonzero(np.diff(cuts))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(filled, pa.int32()),
-                 *(pa.array([_pack(c[cuts[b]:cuts[b + 1]]) for b in filled], pa.binary()) for c in packed)],
+                 *(pa.array([text_arrays.pack(c[cuts[b]:cuts[b + 1]]) for b in filled], pa.binary()) for c in packed)],
                 names=["bucket", "token", "set_id", "n", "position"])
 
     return documents.select("text").mapInArrow(
@@ -169,10 +158,10 @@ def _meet(percent: int) -> Callable[[pa.Table], pa.Table]:
     """Candidates of one bucket: pairs of short lists, centre pairs of long ones, and the members of long ones."""
 
     def run(table: pa.Table) -> pa.Table:
-        token = _unpack(table["token"].to_pylist(), "<u8")
-        ids = _unpack(table["set_id"].to_pylist(), "<i8")
-        n = _unpack(table["n"].to_pylist(), "<i4").astype(np.int64)
-        position = _unpack(table["position"].to_pylist(), "<i4").astype(np.int64)
+        token = text_arrays.unpack(table["token"].to_pylist(), "<u8")
+        ids = text_arrays.unpack(table["set_id"].to_pylist(), "<i8")
+        n = text_arrays.unpack(table["n"].to_pylist(), "<i4").astype(np.int64)
+        position = text_arrays.unpack(table["position"].to_pylist(), "<i4").astype(np.int64)
         order = np.lexsort((ids, n, token))
         token, ids, n, position = token[order], ids[order], n[order], position[order]
         new = np.ones(len(token), bool)  # copies have equal sets and meet as one

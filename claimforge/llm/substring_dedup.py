@@ -2,8 +2,9 @@
 
 Equal strings must meet in one task, but texts need not be sorted whole.  The
 smallest hash of a string's 32-byte pieces depends on the string alone, so it
-serves as its anchor: strings with different anchors differ.  Only stretches of
-text whose anchor occurs more than once are compared.
+serves as its anchor: strings with different anchors differ.  Equal stretches of
+text around one anchor count once: the later ones are covered whole by the
+first, which alone is compared with the different stretches of its anchor.
 
 Within a task, common prefixes are found by increasing length.  Suffixes that
 start with the same few bytes form an interval.  Each step extends all
@@ -34,19 +35,19 @@ _U64 = np.uint64
 
 
 def _stretches(part: text_arrays.Texts, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of string starts with one anchor: text, first start, end of the starts, anchor, and its number of places."""
+    """Runs of string starts with one anchor: text, first start, end of the starts, anchor, its places, and a hash of the bytes."""
     piece = text_arrays.window_hashes(part, PIECE)
     none = np.zeros(0, np.int64)
     width = length - PIECE + 1  # pieces of a string
     if len(part.data) < length:
-        return none, none, none, none, none
+        return none, none, none, none, none, none
     low, reach = piece, 1
     while 2 * reach <= width:
         low, reach = np.minimum(low[:-reach], low[reach:]), 2 * reach
     low = np.minimum(low[:len(low) - (width - reach)], low[width - reach:])
     starts = text_arrays.ranges(part.bounds[:-1], np.maximum(np.diff(part.bounds) - length + 1, 0))
     if not len(starts):
-        return none, none, none, none, none
+        return none, none, none, none, none, none
     anchor = low[starts]
     new = np.ones(len(starts), bool)
     new[1:] = (anchor[1:] != anchor[:-1]) | (starts[1:] != starts[:-1] + 1)
@@ -58,23 +59,54 @@ def _stretches(part: text_arrays.Texts, length: int) -> tuple[np.ndarray, ...]:
     span = starts[last] - starts[first] + width
     same = piece[text_arrays.ranges(starts[first], span)] == np.repeat(anchor[first], span)
     times = np.add.reduceat(same.astype(np.int32), np.concatenate([[0], np.cumsum(span)[:-1]]))
-    return text, starts[first], starts[last] + 1, anchor[first].view(np.int64), times
+    content = text_arrays.span_hashes(piece, starts[first], starts[first] + span)
+    return text, starts[first], starts[last] + 1, anchor[first].view(np.int64), times, content.view(np.int64)
 
 
-def _anchors(documents: DataFrame, length: int) -> DataFrame:
-    """doc_id, start, end (of the string starts), anchor and its number of places for every stretch of text."""
+def _repeated_places(documents: DataFrame, length: int, buckets: int) -> DataFrame:
+    """doc_id, start, end (of the string starts), anchor and copied for every stretch whose anchor has several places.
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A copied stretch equals an earlier one; the others are to be compared.
+    Each text is hashed once.  Its stretches travel as packed columns, one row
+    for each bucket of anchors.
+    """
+    kinds = {"anchor": "<i8", "content": "<i8", "doc_id": "<i8", "start": "<i4", "end": "<i4", "times": "<i4"}
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            ids = batch["doc_id"].to_numpy()
+            found: dict[str, list[np.ndarray]] = {name: [np.zeros(0, kind)] for name, kind in kinds.items()}
             for part in text_arrays.slices(batch["text"]):
-                text, start, end, anchor, times = _stretches(part, length)
+                text, start, end, anchor, times, content = _stretches(part, length)
                 from_text = part.bounds[text]
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(pa.array(part.first + text, pa.int64())), pa.array(start - from_text, pa.int32()),
-                     pa.array(end - from_text, pa.int32()), pa.array(anchor, pa.int64()), pa.array(times, pa.int32())],
-                    names=["doc_id", "start", "end", "anchor", "times"])
-
-    return documents.mapInArrow(run, "doc_id long, start int, end int, anchor long, times int")
+                columns = (anchor, content, ids[part.first + text], start - from_text, end - from_text, times)
+                for (name, kind), column in zip(kinds.items(), columns, strict=True):
+                    found[name].append(column.astype(kind))
+            whole = {name: np.concatenate(columns) for name, columns in found.items()}
+            bucket = whole["anchor"].view(_U64) % _U64(buckets)
+            order = np.argsort(bucket, kind="stable")
+            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=_U64))
+            filled = np.flatnonzero(np.diff(cuts))
+            packed = [[text_arrays.pack(column[cuts[b]:cuts[b + 1]]) for b in filled]
+                      for column in (c[order] for c in whole.values())]
+            yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), *(pa.array(c, pa.binary()) for c in packed)],
+                                             names=["bucket", *kinds])
+
+    def keep(table: pa.Table) -> pa.Table:
+        columns = {name: text_arrays.unpack(table[name].to_pylist(), kind) for name, kind in kinds.items()}
+        order = np.lexsort([columns[name] for name in ("start", "doc_id", "content", "anchor")])
+        anchor, content, doc, start, end, times = (columns[name][order] for name in kinds)
+        other = np.concatenate([[True], anchor[1:] != anchor[:-1]])
+        leads = other | np.concatenate([[True], content[1:] != content[:-1]])
+        leader = np.flatnonzero(leads)[np.cumsum(leads) - 1]
+        copied = (doc != doc[leader]) | (start != start[leader])  # a repeated row is no copy of itself
+        places = np.add.reduceat(np.where(leads, times, 0).astype(np.int64), np.flatnonzero(other))
+        kept = copied | (leads & (places[np.cumsum(other) - 1] > 1))
+        return pa.table({"doc_id": doc[kept], "start": start[kept], "end": end[kept], "anchor": anchor[kept],
+                         "copied": copied[kept]})
+
+    packed = documents.mapInArrow(deal, "bucket int, " + ", ".join(f"{name} binary" for name in kinds))
+    return packed.groupBy("bucket").applyInArrow(keep, "doc_id long, start int, end int, anchor long, copied boolean")
 
 
 def equal_strings(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -163,13 +195,13 @@ def without_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     known = rows.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
-    buckets = GROUPS_PER_TASK * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    anchors = _anchors(known, length)
-    repeated = anchors.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1").select("anchor")
-    pieces = _pieces(known, anchors.join(repeated, "anchor", "left_semi"), length)
-    spans = stored(pieces.groupBy(F.pmod("anchor", F.lit(buckets)).alias("bucket"))
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = stored(_repeated_places(known, length, tasks))
+    copies = places.where("copied").select("doc_id", F.col("start").cast("long"), (F.col("end") - 1 + length).cast("long").alias("end"))
+    pieces = _pieces(known, places.where("not copied"), length)
+    spans = stored(pieces.groupBy(F.pmod("anchor", F.lit(GROUPS_PER_TASK * tasks)).alias("bucket"))
                    .applyInArrow(_repeats(length), "doc_id long, start long, end long"))
-    by_document = spans.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("found"))
+    by_document = spans.unionAll(copies).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("found"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

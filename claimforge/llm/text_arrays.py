@@ -11,7 +11,7 @@ form feed and carriage return.  A null text counts as an empty one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -120,6 +120,18 @@ def ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.arange(int(total[-1]) if len(total) else 0) + np.repeat(start - total + length, length)
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Bytes of equal weight together, which compresses sorted numbers well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+
+
+def unpack(packed: Iterable[bytes], kind: str) -> np.ndarray:
+    """The numbers of all ``packed`` arrays, one array after the other."""
+    width = np.dtype(kind).itemsize
+    parts = [np.ascontiguousarray(np.frombuffer(p, np.uint8).reshape(width, -1).T).view(kind).ravel() for p in packed]
+    return np.concatenate(parts) if parts else np.zeros(0, kind)
+
+
 @dataclass
 class Words:
     """The words of a slice: byte spans, hashes, and for text i the words ``bounds[i]:bounds[i + 1]``."""
