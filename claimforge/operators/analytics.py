@@ -200,33 +200,18 @@ def pmpm_by_payer_month(fact_membership: DataFrame, mart: DataFrame) -> DataFram
     )
 
 
-def approx_distinct_members_by_payer_month(headers: DataFrame, rsd: float = 0.01,
-                                           exact_below: int = 5000) -> DataFrame:
-    """Distinct members with a claim per payer and service month, estimated with HyperLogLog++.
+def approx_distinct_members_by_payer_month(headers: DataFrame, log2_registers: int = 14) -> DataFrame:
+    """Distinct members with a claim per payer and service month, estimated with a HyperLogLog sketch.
 
     The sketch merges map-side, so a payer or month holding most claims never
-    needs its members gathered in one place.  A sketch's error is relative,
-    but for a handful of members even one collision breaks a 5% bound, so
-    groups estimated below ``exact_below`` are counted exactly: their rows
-    number at most ``exact_below`` per group and are found with a semi-join
-    against the small set of such groups.
+    needs its members gathered in one place.  With 2^14 registers the standard
+    error is under 1%.  A group whose claims name no member counts 0.
     """
-    keyed = headers.select(
-        "payer_type", year_month("service_from_date").alias("year_month"),
-        F.when(~is_blank("member_id"), F.col("member_id")).alias("member"))
-    est = keyed.groupBy("payer_type", "year_month").agg(
-        F.approx_count_distinct("member", rsd).alias("estimate"))
-    small = est.filter(F.col("estimate") < exact_below).select(
-        F.col("payer_type").alias("s_payer"), F.col("year_month").alias("s_month"))
-    same_group = (F.col("payer_type").eqNullSafe(F.col("s_payer"))
-                  & F.col("year_month").eqNullSafe(F.col("s_month")))
-    exact = (keyed.join(F.broadcast(small), same_group, "left_semi")
-             .groupBy("payer_type", "year_month").agg(F.countDistinct("member").alias("exact"))
-             .select(F.col("payer_type").alias("e_payer"), F.col("year_month").alias("e_month"), "exact"))
-    joined = est.join(exact, F.col("payer_type").eqNullSafe(F.col("e_payer"))
-                      & F.col("year_month").eqNullSafe(F.col("e_month")), "left")
-    return joined.select("payer_type", "year_month",
-                         F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("members_estimate"))
+    member = F.when(~is_blank("member_id"), F.col("member_id"))
+    sketched = headers.groupBy("payer_type", year_month("service_from_date").alias("year_month")).agg(
+        F.hll_sketch_agg(member, log2_registers).alias("sketch"))
+    return sketched.select("payer_type", "year_month", F.coalesce(
+        F.hll_sketch_estimate("sketch"), F.lit(0)).cast("double").alias("members_estimate"))
 
 
 def approx_charge_quantiles_by_procedure(current_lines: DataFrame, accuracy: int = 10000) -> DataFrame:

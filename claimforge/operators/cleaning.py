@@ -159,6 +159,11 @@ def current_claim_headers(raw: DataFrame) -> DataFrame:
                         *[c for c in typed.columns if c not in HEADER_COLUMNS], )
 
 
+def headers_without_member(raw: DataFrame) -> DataFrame:
+    """Raw header rows with a claim id but no member id, with their reject reason; they also stay in the clean headers."""
+    return quarantine_missing_keys(raw.filter(~is_blank("claim_id")), ["member_id"])
+
+
 def rejected_claim_headers(raw: DataFrame) -> DataFrame:
     """Raw header rows without a claim id, with their reject reason."""
     return quarantine_missing_keys(raw, ["claim_id"])

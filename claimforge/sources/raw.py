@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Delivery tables that grow with the data.
 DELIVERY_TABLES = (
@@ -11,9 +12,8 @@ DELIVERY_TABLES = (
 # Fixed reference sets.
 REFERENCE_TABLES = ("payers", "diagnosis_codes", "procedure_codes", "revenue_codes", "place_codes")
 
-# Delivered layout of each raw table: every value is text except the delivery
-# file's arrival time and the payer id.  Reading with the declared layout
-# skips schema inference; a column a delivery lacks reads as null.
+# Expected layout of each raw table: every value is text except the delivery
+# file's arrival time and the payer id.
 RAW_SCHEMAS = {
     "claim_headers": (
         "claim_id string, member_id string, claim_type string, payer_type string, service_from_date string, "
@@ -49,22 +49,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_raw(spark: SparkSession, data_dir: str, name: str, balance: bool = True,
-             declared: bool = True) -> DataFrame:
-    """Read one raw table with its delivered columns (the declared layout when known).
+def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one raw table with every column that any of its files delivers.
 
-    A delivery written as one large row group is read by a single task, and
-    every row-wise cleaning step after it would run on one core.  With
-    ``balance``, such a table (fewer read splits than the session's
-    parallelism) is spread over the cores once, right after the scan.  Large
-    inputs have many splits and are read as they are.
+    Expected columns that no file delivers are added as nulls; delivered
+    columns that were not expected are kept, after the others.
     """
-    reader = spark.read
-    if declared and name in RAW_SCHEMAS:
-        reader = reader.schema(RAW_SCHEMAS[name])
-    df = reader.parquet(table_path(data_dir, name))
-    if balance and name in DELIVERY_TABLES:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    df = spark.read.option("mergeSchema", "true").parquet(table_path(data_dir, name))
+    if name not in RAW_SCHEMAS:
+        return df
+    expected = dict(column.split(" ") for column in RAW_SCHEMAS[name].split(", "))
+    missing = {c: F.lit(None).cast(kind) for c, kind in expected.items() if c not in df.columns}
+    return df.withColumns(missing).select(*expected, *[c for c in df.columns if c not in expected])

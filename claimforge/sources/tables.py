@@ -14,6 +14,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,14 +40,28 @@ def append_evolving(df: DataFrame, path: str) -> int:
     return write_counted(df, path, mode="append")
 
 
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """All files below ``path`` with the columns of each, or None if there is no such path; other errors are raised."""
+    try:
+        return spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_evolving(spark: SparkSession, path: str) -> DataFrame:
     """Read a table whose appends added columns; older rows read them as null."""
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
 def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], mode: str = "overwrite") -> int:
-    """Write one folder per value of ``cols``; returns rows written."""
-    return write_counted(df, path, mode=mode, partition_by=cols)
+    """Write one folder per value of ``cols``; returns rows written.
+
+    Rows are first dealt out by ``cols``, so the number of files follows the
+    data's size; adaptive execution splits values with much data over tasks.
+    """
+    return write_counted(df.hint("rebalance", *[F.col(c) for c in cols]), path, mode=mode, partition_by=cols)
 
 
 def read_partition(spark: SparkSession, path: str, schema, col: str, value: str) -> DataFrame:
@@ -86,11 +101,7 @@ class LayerStore:
         return f"{self.path(layer, table)}/batch-{run_id}"
 
     def exists(self, layer: str, table: str) -> bool:
-        try:
-            self.spark.read.option("recursiveFileLookup", "true").parquet(self.path(layer, table)).schema
-            return True
-        except Exception:
-            return False
+        return read_if_stored(self.spark, self.path(layer, table)) is not None
 
     def overwrite(self, df: DataFrame, layer: str, table: str) -> int:
         return write_counted(df, self.path(layer, table), mode="overwrite")
@@ -102,12 +113,9 @@ class LayerStore:
     def read(self, layer: str, table: str, required: Iterable[str] = ()) -> DataFrame:
         """Read a table; fails naming the table or column when either is missing."""
         path = self.path(layer, table)
-        try:
-            df = (self.spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true")
-                  .parquet(path))
-            df.schema
-        except Exception as exc:
-            raise MissingTableError(f"table {layer}.{table} does not exist at {path}") from exc
+        df = read_if_stored(self.spark, path)
+        if df is None:
+            raise MissingTableError(f"table {layer}.{table} does not exist at {path}")
         missing = [c for c in required if c not in df.columns]
         if missing:
             raise MissingTableError(f"table {layer}.{table} lacks required column(s) {', '.join(missing)}")

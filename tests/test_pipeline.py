@@ -100,3 +100,24 @@ def test_export_round_trip(spark, odd):
     assert back.count() == counts["dim_providers"]
     want = jobs.gold_dim_providers(spark, odd).select(*[F.col(c).cast("string") for c in back.columns])
     assert _rows(back) == _rows(want)
+
+
+def test_unexpected_columns_reach_bronze(spark):
+    """Columns that only a later file delivers are kept, and read as null in earlier rows."""
+    folder = tempfile.mkdtemp(prefix="deliveries-")
+    first = spark.createDataFrame([("C1", "1")], "claim_id string, units string")
+    later = spark.createDataFrame([("C2", "2", "GT")], "claim_id string, units string, modifier string")
+    for df in (first, later):
+        df.write.mode("append").parquet(f"{folder}/claim_lines.parquet")
+    store = LayerStore(spark, tempfile.mkdtemp(prefix="store-"))
+    log = pipeline.ingest_raw_deliveries(spark, folder, store, RunContext("r", dt.datetime(2026, 1, 1)), ("claim_lines",))
+    assert [(r["rows_read"], r["rows_written"]) for r in log.collect()] == [(2, 2)]
+    rows = store.read("bronze", "claim_lines").select("claim_id", "units", "modifier", "line_paid")
+    assert _rows(rows) == Counter([("C1", "1", None, None), ("C2", "2", "GT", None)])
+
+
+def test_headers_without_a_member_are_quarantined(odd_store, spark, odd):
+    store, _ = odd_store
+    rejects = store.read("silver", "claims_rejects").filter("silver_run_id = 'a-silver' AND service_line_number IS NULL")
+    assert rejects.filter("trim(coalesce(member_id, '')) = ''").count() > 0
+    assert set(store.read("silver", "providers").columns) >= {"source_file", "silver_run_id", "bronze_run_id"}
