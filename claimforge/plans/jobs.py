@@ -414,6 +414,14 @@ def recent_log_entries(spark: SparkSession, data_dir: str, layer: str | None = N
     return audit.recent_log_entries(run_audit_log(spark, data_dir), layer, n)
 
 
+def recent_quality_issues(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
+    """The newest issues among the deliveries of claim headers, stored in the gold issue log and read back."""
+    store = _store(spark)
+    issues = quality.repeated_claims_by_delivery(_wh(spark, data_dir).raw("claim_headers"))
+    store.append_batch(issues, "gold", "dq_issues", "deliveries")
+    return audit.recent_quality_issues(store.read("gold", "dq_issues"), n)
+
+
 # Layer tables a complete load is expected to hold; bronze membership months
 # have no delivery of their own, so a load never writes them.
 EXPECTED_TABLES = [

@@ -663,3 +663,10 @@ SELECT payer_type, strftime(s, '%Y-%m') AS year_month, count(*) AS admissions,
                                        AND b.s > a.e AND b.s <= a.e + INTERVAL 30 DAY)))::DOUBLE / count(*)
          AS readmission_rate
 FROM adm a GROUP BY 1, 2""".replace("\n, adm AS", ", adm AS", 1))
+
+RECENT_QUALITY_ISSUES = """
+SELECT source_file AS gold_run_id, max(received_at) AS issue_timestamp, 'DUPLICATE_GRAIN' AS issue_type,
+       'claims_header' AS table_name, count(*) AS record_count, 'claim_id' AS details
+FROM (SELECT source_file, trim(claim_id) AS id, max(received_at) AS received_at FROM claim_headers
+      WHERE trim(claim_id) <> '' GROUP BY ALL HAVING count(*) > 1)
+GROUP BY source_file ORDER BY issue_timestamp DESC, gold_run_id LIMIT 50"""
