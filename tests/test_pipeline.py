@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimforge.operators import analytics
-from claimforge.operators.audit import RunContext
+from claimforge.operators.audit import RunContext, table_inventory
 from claimforge.plans import jobs, pipeline
 from claimforge.sources.tables import LayerStore, MissingTableError
 
@@ -121,3 +121,14 @@ def test_headers_without_a_member_are_quarantined(odd_store, spark, odd):
     rejects = store.read("silver", "claims_rejects").filter("silver_run_id = 'a-silver' AND service_line_number IS NULL")
     assert rejects.filter("trim(coalesce(member_id, '')) = ''").count() > 0
     assert set(store.read("silver", "providers").columns) >= {"source_file", "silver_run_id", "bronze_run_id"}
+
+
+def test_inventory_counts_rows_of_one_run(spark):
+    store = LayerStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.overwrite(spark.createDataFrame([("r1",), ("r1",), ("r2",)], "gold_run_id string"), "gold", "stamped")
+    store.overwrite(spark.range(4), "gold", "unstamped")
+    expected = [("gold", "stamped"), ("gold", "unstamped"), ("gold", "never_written")]
+    assert _rows(table_inventory(spark, store, expected)) == Counter(
+        [("gold", "stamped", True, 3), ("gold", "unstamped", True, 4), ("gold", "never_written", False, None)])
+    assert _rows(table_inventory(spark, store, expected, "r1")) == Counter(
+        [("gold", "stamped", True, 2), ("gold", "unstamped", True, 0), ("gold", "never_written", False, None)])
