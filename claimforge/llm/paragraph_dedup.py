@@ -2,9 +2,9 @@
 
 Texts are read as small paragraphs: sentences, which also end with a line, so
 a passage pasted into the middle of other text still has whole paragraphs of
-its own.  Equal paragraphs are counted as one first.  MinHash bands then bring
-similar ones together, their exact Jaccard similarity decides, and connected
-components join them to clusters, of which the first occurrence stays.
+its own.  Equal paragraphs are counted as one first.  MinHash bands then tell
+which may have a similar one.  An exact similarity join of these links all
+similar pairs and joins them to clusters, of which the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimforge.llm import text_arrays
-from claimforge.llm.common import connected_components, stored
+from claimforge.llm import set_join, text_arrays
+from claimforge.llm.common import stored
 
 #: Shingles of five words and the similarity from which paragraphs belong together.
 SHINGLE, PERCENT = 5, 80
@@ -89,8 +89,8 @@ def paragraphs(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
         run, "doc_id long, start long, end long, paragraph long, bands array<long>")
 
 
-def _shingles_of(documents: DataFrame, places: DataFrame) -> DataFrame:
-    """paragraph and its distinct shingles, for ``places(doc_id, start, end, paragraph)``."""
+def _texts_of(documents: DataFrame, places: DataFrame) -> DataFrame:
+    """doc_id (the paragraph's number) and text of each paragraph, for ``places(doc_id, start, end, paragraph)``."""
     wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "paragraph")).alias("places"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,19 +100,21 @@ def _shingles_of(documents: DataFrame, places: DataFrame) -> DataFrame:
             for part in text_arrays.slices(batch["text"]):
                 found = text_arrays.words(part)
                 for k in range(len(part)):
-                    first, last = found.bounds[k], found.bounds[k + 1]
-                    for p in places[part.first + k]:
-                        a, b = first + p["start"], first + p["end"]
-                        # rows that share a doc_id may have other texts
-                        if b <= last and text_arrays.span_hashes(found.hash[a:b], np.array([0]), np.array([b - a])).view(np.int64)[0] == p["paragraph"]:
-                            own = text_arrays.Words(found.start[a:b], found.end[a:b], found.hash[a:b], np.array([0, b - a]))
-                            ids.append(p["paragraph"])
-                            out.append(np.unique(text_arrays.shingles(own, SHINGLE)[0]).view(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(out, pa.list_(pa.int64()))],
-                                             names=["paragraph", "shingles"])
-
-    return (documents.join(wanted, "doc_id").select("text", "places").mapInArrow(run, "paragraph long, shingles array<long>")
-            .dropDuplicates(["paragraph"]))
+                    own = places[part.first + k]
+                    start, end = (np.array([p[c] for p in own]) + found.bounds[k] for c in ("start", "end"))
+                    # rows that share a doc_id may have other texts
+                    inside = np.flatnonzero(end <= found.bounds[k + 1])
+                    hashes = text_arrays.span_hashes(found.hash[found.bounds[k]:found.bounds[k + 1]], start[inside] - found.bounds[k],
+                                                     end[inside] - found.bounds[k]).view(np.int64).tolist()
+                    for i, value in zip(inside.tolist(), hashes, strict=True):
+                        if value == own[i]["paragraph"]:
+                            ids.append(value)
+                            out.append(part.data[found.start[start[i]]:found.end[end[i] - 1]].tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(out, pa.binary()).cast(pa.string())],
+                                             names=["doc_id", "text"])
+
+    return (documents.join(wanted, "doc_id").select("text", "places").mapInArrow(run, "doc_id long, text string")
+            .dropDuplicates(["doc_id"]))
 
 
 def repeated_passages(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -130,17 +132,13 @@ def repeated_passages(documents: DataFrame, percent: int = PERCENT) -> DataFrame
     distinct = stored(found.groupBy("paragraph").agg(
         F.min(F.struct("doc_id", "start", "end")).alias("first"), F.count(F.lit(1)).alias("n"), F.min("bands").alias("bands")))
     in_band = distinct.select("paragraph", F.explode("bands").alias("band"))
-    together = in_band.withColumn("other", F.min("paragraph").over(Window.partitionBy("band"))).where("paragraph != other")
-    pairs = stored(together.select("paragraph", "other").distinct())
-    places = (pairs.select("paragraph").unionAll(pairs.select("other")).distinct()
-              .join(distinct, "paragraph").select("first.*", "paragraph"))
-    shingles = stored(_shingles_of(documents, places))
-    sets = pairs.join(shingles, "paragraph").join(
-        shingles.select(F.col("paragraph").alias("other"), F.col("shingles").alias("others")), "other")
-    common = F.size(F.array_intersect("shingles", "others"))
-    links = sets.where(100 * common >= percent * (F.size("shingles") + F.size("others") - common))
-    components = connected_components(links.select(F.col("paragraph").alias("a"), F.col("other").alias("b")))
-    clusters = (distinct.join(components.withColumnRenamed("id", "paragraph"), "paragraph", "left")
+    shared = in_band.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
+    met = in_band.join(shared, "band").select("paragraph").distinct()
+    places = met.join(distinct, "paragraph").select("first.*", "paragraph")
+    # a band only tells which paragraphs may have a partner; all of these are then compared by what they share
+    groups = set_join.similar_groups(stored(_texts_of(documents, places)), SHINGLE, percent)
+    components = groups.select(F.col("doc_id").alias("paragraph"), F.col("component_id").alias("component"))
+    clusters = (distinct.join(components, "paragraph", "left")
                 .select("paragraph", "n", "first", F.coalesce("component", "paragraph").alias("cluster_id")))
     repeated = (clusters.groupBy("cluster_id").agg(F.sum("n").alias("n"), F.min(F.struct("first.doc_id", "first.start")).alias("kept"))
                 .where("n > 1"))
