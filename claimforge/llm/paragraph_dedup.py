@@ -5,6 +5,11 @@ a passage pasted into the middle of other text still has whole paragraphs of
 its own.  Equal paragraphs are counted as one first.  MinHash bands then tell
 which may have a similar one.  An exact similarity join of these links all
 similar pairs and joins them to clusters, of which the first occurrence stays.
+
+Passages of short sentences, or cut from the middle of long ones, hold no such
+paragraph.  Stretches of a fixed number of words, at places that only their
+own words decide, are therefore counted too.  Every passage of ``LONG_PASSAGE``
+words holds one, and it is the same one wherever the passage occurs.
 """
 
 from __future__ import annotations
@@ -25,6 +30,8 @@ SHINGLE, PERCENT = 5, 80
 RECALL = 0.99
 #: Words of a paragraph that is compared, and of a repeated passage that is reported; shorter ones are common phrases.
 LEAST_PARAGRAPH, LEAST_PASSAGE = 8, 25
+#: Words of a passage whose exact repeats are found wherever it begins and ends.
+LONG_PASSAGE = 51
 #: Words between repeated paragraphs that still belong to one passage.
 GAP = 12
 
@@ -55,8 +62,40 @@ def _paragraphs(part: text_arrays.Texts) -> tuple[text_arrays.Words, np.ndarray]
     return text_arrays.Words(found.start, found.end, found.hash, bounds), owner
 
 
+def _least_of(values: np.ndarray, size: int) -> np.ndarray:
+    """The smallest of each ``size`` values in a row."""
+    width = 1
+    while width < size:
+        step = min(width, size - width)
+        values, width = np.minimum(values[:-step], values[step:]), width + step
+    return values
+
+
+def _stretches(found: text_arrays.Words) -> tuple[np.ndarray, np.ndarray]:
+    """First words and hashes of stretches of ``LEAST_PASSAGE`` words, at least one in each ``LONG_PASSAGE`` words of a text.
+
+    Of all stretches within so many words, the one with the smallest hash is taken.
+    """
+    size = LONG_PASSAGE - LEAST_PASSAGE + 1
+    if len(found.hash) < LONG_PASSAGE:
+        return np.zeros(0, np.int64), np.zeros(0, _U64)
+    at = np.arange(len(found.hash) - LEAST_PASSAGE + 1)
+    hashes = text_arrays.mix(text_arrays.span_hashes(found.hash, at, at + LEAST_PASSAGE))
+    least = _least_of(hashes, size)
+    owner_end = np.repeat(found.bounds[1:], np.diff(found.bounds))[:len(least)]
+    least[np.arange(len(least)) + LONG_PASSAGE > owner_end] = 0  # runs into the next text
+    # a stretch is taken if it is the smallest of any run that it is in
+    edge = np.zeros(size - 1, _U64)
+    largest = ~_least_of(~np.concatenate([edge, least, edge]), size)
+    taken = np.flatnonzero((largest == hashes) & (hashes > 0))
+    return taken, hashes[taken]
+
+
 def paragraphs(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Paragraphs of ``LEAST_PARAGRAPH`` words or more: doc_id, first and last word, hash of the words, band values."""
+    """Paragraphs of ``LEAST_PARAGRAPH`` words or more, and stretches of longer passages.
+
+    Returns doc_id, first and last word, hash of the words, and band values, of which stretches have none.
+    """
     bands, rows = tune_bands(percent / 100, RECALL)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,13 +116,22 @@ def paragraphs(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
                     low = np.stack(least, axis=1)
                 word = found.bounds[:-1][at] if len(at) else at
                 last = found.bounds[1:][at] if len(at) else at
-                texts = text_arrays.words(part).bounds[owner[at]] if len(at) else at
+                whole = text_arrays.words(part)
+                texts = whole.bounds[owner[at]] if len(at) else at
                 hashes = text_arrays.span_hashes(found.hash, word, last).view(np.int64) if len(at) else at.astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].take(pa.array(part.first + owner[at], pa.int64())), pa.array(word - texts, pa.int64()),
                      pa.array(last - texts, pa.int64()), pa.array(hashes, pa.int64()),
                      pa.array(list(low.view(np.int64)), pa.list_(pa.int64()))],
                     names=["doc_id", "start", "end", "paragraph", "bands"])
+                first, hashes = _stretches(whole)
+                owner = np.searchsorted(whole.bounds, first, "right") - 1
+                first = first - whole.bounds[owner]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].take(pa.array(part.first + owner, pa.int64())), pa.array(first, pa.int64()),
+                     pa.array(first + LEAST_PASSAGE, pa.int64()), pa.array(hashes.view(np.int64)),
+                     pa.nulls(len(first), pa.list_(pa.int64()))],
+                    names=["doc_id", "start", "end", "paragraph", "bands"])
 
     return documents.select("doc_id", "text").mapInArrow(
         run, "doc_id long, start long, end long, paragraph long, bands array<long>")
@@ -120,8 +168,8 @@ def _texts_of(documents: DataFrame, places: DataFrame) -> DataFrame:
 def repeated_passages(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Passages of ``documents(doc_id, text)`` that occur more than once.
 
-    Returns one row for each repeated paragraph in a passage of at least
-    ``LEAST_PASSAGE`` repeated words: doc_id, start and end (word numbers, the
+    Returns one row for each repeated paragraph or stretch (these may overlap)
+    in a passage of at least ``LEAST_PASSAGE`` repeated words: doc_id, start and end (word numbers, the
     end excluded), cluster_id, and removed, which is false for the cluster's
     first occurrence (smallest doc_id, then start).  Null and empty texts and
     rows without a doc_id have none; a repeated row repeats the passages of
@@ -130,7 +178,9 @@ def repeated_passages(documents: DataFrame, percent: int = PERCENT) -> DataFrame
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
     found = stored(paragraphs(documents, percent))
     distinct = stored(found.groupBy("paragraph").agg(
-        F.min(F.struct("doc_id", "start", "end")).alias("first"), F.count(F.lit(1)).alias("n"), F.min("bands").alias("bands")))
+        F.min(F.struct("doc_id", "start", "end")).alias("first"), F.count(F.lit(1)).alias("n"), F.min("bands").alias("bands"))
+        # a stretch that occurs once repeats nothing
+        .where("n > 1 or bands is not null"))
     in_band = distinct.select("paragraph", F.explode("bands").alias("band"))
     shared = in_band.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     met = in_band.join(shared, "band").select("paragraph").distinct()
@@ -146,8 +196,11 @@ def repeated_passages(documents: DataFrame, percent: int = PERCENT) -> DataFrame
     # gather neighbouring paragraphs of a document to passages
     by_place = Window.partitionBy("doc_id").orderBy("start", "end")
     passages = (found.select("doc_id", "start", "end", "paragraph").join(named, "paragraph")
-                .withColumn("new", (F.col("start") - F.lag("end", 1, -GAP - 1).over(by_place) > GAP).cast("int"))
+                # paragraphs and stretches may overlap
+                .withColumn("before", F.coalesce(F.max("end").over(by_place.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-GAP - 1)))
+                .withColumn("new", (F.col("start") - F.col("before") > GAP).cast("int"))
                 .withColumn("passage", F.sum("new").over(by_place))
-                .withColumn("n_words", F.sum(F.col("end") - F.col("start")).over(Window.partitionBy("doc_id", "passage"))))
+                .withColumn("n_words", F.sum(F.greatest(F.col("end") - F.greatest("start", "before"), F.lit(0)))
+                            .over(Window.partitionBy("doc_id", "passage"))))
     return passages.where(F.col("n_words") >= LEAST_PASSAGE).select(
         "doc_id", "start", "end", "cluster_id", (F.struct("doc_id", "start") != F.col("kept")).alias("removed"))
