@@ -29,15 +29,26 @@ def test_peer_clusters_separate_obvious_groups(spark):
 
 def test_risk_scores_beat_a_constant_on_the_next_year(spark, sf001):
     wh = Warehouse(spark, sf001)
-    scores = jobs.member_risk_scores(spark, sf001)
-    assert abs(scores.agg(F.avg("risk_score")).first()[0] - 1.0) < 1e-6
-    held_out = scores.filter("feature_year = 2024")
+    held_out = models.member_risk_scores(wh.dim_members, wh.headers, wh.diagnoses, wh.fact_claim_line, score_year=2025).cache()
+    assert abs(held_out.agg(F.avg("risk_score")).first()[0] - 1.0) < 1e-6
     paid = wh.fact_claim_line.groupBy("claim_id").agg(F.sum("line_paid").cast("double").alias("p"))
     actual = (wh.headers.filter(F.year("service_from_date") == 2025).join(paid, "claim_id")
               .groupBy("member_id").agg(F.sum("p").alias("actual")))
     x = held_out.join(actual, "member_id", "left").na.fill(0.0, subset=["actual"])
-    train_mean = scores.filter("feature_year < 2024").agg(F.avg("prior_year_paid")).first()[0]
+    # members' cost in their last year with claims, if that was before 2024
+    costs = (wh.headers.filter(F.year("service_from_date") < 2025).join(paid, "claim_id", "left")
+             .groupBy("member_id", F.year("service_from_date").alias("yr")).agg(F.coalesce(F.sum("p"), F.lit(0.0)).alias("cost")))
+    last = costs.join(wh.dim_members.select("member_id"), "member_id").groupBy("member_id").agg(F.max(F.struct("yr", "cost")).alias("last"))
+    train_mean = last.filter("last.yr < 2024").agg(F.avg("last.cost")).first()[0]
     model_mae, const_mae = x.agg(
         F.avg(F.abs(F.col("expected_cost") - F.col("actual"))),
         F.avg(F.abs(F.lit(train_mean) - F.col("actual")))).first()
     assert model_mae <= const_mae
+
+
+def test_every_member_has_a_risk_score_from_the_newest_complete_year(spark, sf001):
+    members = Warehouse(spark, sf001).dim_members.select("member_id")
+    scores = jobs.member_risk_scores(spark, sf001).cache()
+    assert scores.count() == members.count() == scores.join(members, "member_id").count()
+    assert [r[0] for r in scores.select("feature_year").distinct().collect()] == [2025]
+    assert scores.filter("prior_year_paid > 0").count() > 0 and scores.filter("expected_cost is null").count() == 0
