@@ -10,6 +10,7 @@ documents, so nothing is shuffled.
 from __future__ import annotations
 
 import os
+import re
 import sys
 import unicodedata
 import zlib
@@ -68,15 +69,29 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         # Lower-cased words hold no "A", so it can stand for the word end.  It joins the last byte before any other merge.
-        as_byte, ids = _bytes_of_letters(), {}
-        for token, number in Tokenizer.from_file(path).get_vocab(with_added_tokens=False).items():
+        as_byte, ids, vocabulary = _bytes_of_letters(), {}, Tokenizer.from_file(path)
+        for token, number in vocabulary.get_vocab(with_added_tokens=False).items():
             ids[bytes(as_byte[c] for c in token.removesuffix("</w>")) + b"A" * token.endswith("</w>")] = number
         self.merges = tiktoken.Encoding("words", pat_str="[^A]+A", mergeable_ranks=ids, special_tokens={})
         self.ends = np.zeros(max(ids.values()) + 1, bool)
         self.ends[[number for token, number in ids.items() if len(token) > 1 and token.endswith(b"A")]] = True
+        self.size = vocabulary.get_vocab_size()
+        self.added = {token.content: np.array([number], "<u4") for number, token in vocabulary.get_added_tokens_decoder().items()}
+        self.any_added = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if self.added else None
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text, as little-endian unsigned 32-bit numbers."""
+        """Ids of each text, as little-endian unsigned 32-bit numbers.
+
+        Tokens added to the vocabulary, such as the one that ends a text, are
+        found in the text as it stands and have one id each.
+        """
+        split = [self.any_added.split(t) if self.any_added else [t] for t in texts]
+        between = iter(self._encode_plain([part for parts in split for part in parts[::2]]))
+        return [next(between) if len(parts) == 1 else
+                np.concatenate([self.added[part] if k % 2 else next(between) for k, part in enumerate(parts)])
+                for parts in split]
+
+    def _encode_plain(self, texts: list[str]) -> list[np.ndarray]:
         # letter by letter, as the vocabulary does: a sigma at a word's end is no exception
         lower = [unicodedata.normalize("NFC", t).replace("\u03a3", "\u03c3").lower() for t in texts]
         starts = np.concatenate([[0], np.cumsum([len(t) for t in lower])])
@@ -127,7 +142,8 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(path: str) -> WordTokenizer:
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a vocabulary file, loaded once per process."""
     return WordTokenizer(path)
 
 
@@ -210,11 +226,11 @@ def pack(documents: DataFrame, vocabulary: str | None = None, size: int = 2048,
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(path)
+        tokenizer = word_tokenizer(path)
         task = TaskContext.get()
         packer = Packer(size, (task.partitionId() if task else 0) << 36)
         for batch in batches:
-            for part in _blocks(batch):
+            for part in text_blocks(batch):
                 texts = [t or "" for t in part["text"].to_pylist()]
                 ids = [i.tobytes() + end for i in tokenizer.encode(texts)]
                 yield _rows(part["doc_id"].to_pylist(), ids, packer.place([len(i) // 4 for i in ids]))
@@ -222,7 +238,7 @@ def pack(documents: DataFrame, vocabulary: str | None = None, size: int = 2048,
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SCHEMA)
 
 
-def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def text_blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The batch in parts of about ``BLOCK_CHARS`` bytes of text (a longer text is a part of its own)."""
     length = np.array([0 if t is None else t for t in pa.compute.binary_length(batch["text"]).to_pylist()], np.int64)
     part = np.cumsum(length) // BLOCK_CHARS

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimforge.llm import decontamination, packing, paragraph_dedup, personal_data, quality_rules, secret_scan, set_join, substring_dedup, toxicity, url_filter
+from claimforge.llm import decontamination, packing, paragraph_dedup, personal_data, quality_rules, secret_scan, set_join, substring_dedup, token_files, toxicity, url_filter
+from claimforge.sources.tables import scratch_root
 
 #: Which parts of the web are taken and which are not, whatever their addresses say.
 URL_RULES = (
@@ -97,3 +98,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = substring_dedup.without_repeats(_table(spark, folder, "documents"), length=100)
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token files; returns each document's place in them and a checksum of its ids, read back from the files."""
+    path = scratch_root(spark)
+    token_files.write(_table(spark, folder, "documents"), path)
+    return token_files.read(spark, path).select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                                                F.crc32("ids").alias("ids_crc32"))
