@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimforge.llm import decontamination, packing, paragraph_dedup, personal_data, quality_rules, secret_scan, set_join, substring_dedup, token_files, toxicity, url_filter
+from claimforge.llm import (decontamination, packing, paragraph_dedup, periodic_runs, personal_data, quality_rules, secret_scan,
+                            set_join, substring_dedup, token_files, toxicity, url_filter)
 from claimforge.sources.tables import scratch_root
 
 #: Which parts of the web are taken and which are not, whatever their addresses say.
@@ -106,3 +107,18 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write(_table(spark, folder, "documents"), path)
     return token_files.read(spark, path).select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                                                 F.crc32("ids").alias("ids_crc32"))
+
+
+def runs_by_document(documents: DataFrame) -> DataFrame:
+    """How every document repeats itself: its runs, the one with the most rounds, and digests of all runs and of the text without them."""
+    found = periodic_runs.collapse_runs(documents)
+
+    def more_rounds(best: Column, run: Column) -> Column:
+        return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+
+    best = F.reduce("runs", F.get("runs", F.lit(0)), more_rounds)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
