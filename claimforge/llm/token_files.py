@@ -28,36 +28,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimforge.llm.common import stored
 from claimforge.llm.packing import text_blocks, word_tokenizer
 
-#: Token ids of one shard, about; a document is never split.
-SHARD_IDS = 50_000_000
+#: Bytes of text in one shard, about; a document is never split.
+SHARD_BYTES = 128_000_000
 #: Ids handed to Spark at once when files are read (a longer document comes alone).
 READ_IDS = 1_000_000
 #: Stands for a missing doc_id in the files.
 NO_ID = np.iinfo(np.int64).min
 
 
-def encode(documents: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
-    """doc_id, place (of the row in the input), n_ids and ids (of ``width(vocabulary)`` bytes each) of every document."""
-    kind = f"<u{width(vocabulary)}"
-    end = np.array([end_id], kind).tobytes()
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(vocabulary)
-        for batch in batches:
-            for part in text_blocks(batch):
-                ids = tokenizer.encode([t or "" for t in part["text"].to_pylist()])
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], part["place"], pa.array([len(i) + 1 for i in ids], pa.int64()),
-                     pa.array([i.astype(kind).tobytes() + end for i in ids], pa.binary())],
-                    names=["doc_id", "place", "n_ids", "ids"])
-
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.monotonically_increasing_id().alias("place"), "text")
-    return rows.mapInArrow(run, "doc_id long, place long, n_ids long, ids binary")
-
-
 def width(vocabulary: str) -> int:
     """Bytes of one id in the files."""
     return 2 if word_tokenizer(vocabulary).size <= 1 << 16 else 4
@@ -75,33 +55,36 @@ def write(documents: DataFrame, path: str, vocabulary: str | None = None, end_id
     renames its files when they are complete, so a repeated task does no harm.
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    encoded = stored(encode(documents, vocabulary, end_id))
-    total = encoded.agg(F.sum("n_ids")).first()[0] or 0
+    end = np.array([end_id], kind := f"<u{width(vocabulary)}").tobytes()
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.monotonically_increasing_id().alias("place"))
+    shards = max((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES + 1,
+                 int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, folder = _open(path)
         shard, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
         n_docs = n_ids = 0
-        names = {kind: f"{folder}/{shard}.{kind}" for kind in ("ids", "ends", "docs")}
-        out = {kind: files.open_output_stream(f"{name}.{attempt}") for kind, name in names.items()}
-        for batch in batches:
-            ends = n_ids + np.cumsum(batch["n_ids"].to_numpy())
-            for ids in batch["ids"]:
-                out["ids"].write(ids.as_buffer())
+        names = {part: f"{folder}/{shard}.{part}" for part in ("ids", "ends", "docs")}
+        out = {part: files.open_output_stream(f"{name}.{attempt}") for part, name in names.items()}
+        tokenizer = word_tokenizer(vocabulary)
+        for part in (part for batch in batches for part in text_blocks(batch)):
+            ids = tokenizer.encode([t or "" for t in part["text"].to_pylist()])
+            for one in ids:
+                out["ids"].write(one.astype(kind).tobytes() + end)
+            ends = n_ids + np.cumsum([len(one) + 1 for one in ids])
             out["ends"].write(ends.astype("<i8").tobytes())
-            out["docs"].write(batch["doc_id"].fill_null(NO_ID).to_numpy().astype("<i8").tobytes())
-            n_docs += len(ends)
-            n_ids = int(ends[-1]) if len(ends) else n_ids
-        for kind, name in names.items():
-            out[kind].close()
+            out["docs"].write(part["doc_id"].fill_null(NO_ID).to_numpy().astype("<i8").tobytes())
+            n_docs, n_ids = n_docs + len(ends), int(ends[-1])
+        for part, name in names.items():
+            out[part].close()
             files.move(f"{name}.{attempt}", name)
         yield pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()), "docs": pa.array([n_docs], pa.int64()),
                                           "ids": pa.array([n_ids], pa.int64())})
 
     files, folder = _open(path)
     files.create_dir(folder)
-    counts = (encoded.repartitionByRange(total // SHARD_IDS + 1, "doc_id", "place").sortWithinPartitions("doc_id", "place")
-              .mapInArrow(run, "shard int, docs long, ids long").collect())
+    counts = (rows.repartitionByRange(shards, "doc_id", "place").sortWithinPartitions("doc_id", "place").mapInArrow(
+        run, "shard int, docs long, ids long").collect())
     counts = sorted(c for c in counts if c.docs)
     layout = {
         "width": width(vocabulary),

@@ -15,7 +15,7 @@ TEXTS = [(5, "Five words are in here"), (2, None), (9, ""), (-3, "<|endoftext|>
 
 
 def test_files_hold_all_documents_in_order(spark, monkeypatch):
-    monkeypatch.setattr(token_files, "SHARD_IDS", 2000)
+    monkeypatch.setattr(token_files, "SHARD_BYTES", 2000)
     monkeypatch.setattr(token_files, "READ_IDS", 10)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     documents = spark.createDataFrame([(i, t, 0) for i, t in TEXTS], "doc_id long, text string, start int").coalesce(1)
