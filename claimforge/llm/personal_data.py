@@ -13,8 +13,10 @@ those probabilities and decides about the candidates.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +28,16 @@ STRICT = ("email", "ip", "card", "phone")
 WIDE = ("hidden_email", "local_phone", "national_id", "account")
 KINDS = STRICT + WIDE
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# Patterns that start with a long run look for it only where it begins, so unbroken texts take linear time.
+_MAIL_NAME = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+_MAIL_HOST = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+_IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 _WIDE = {
     # name (at) host (dot) com
-    "hidden_email": re.compile(r"[A-Za-z0-9._+-]+ ?[\[(]at[\])] ?[A-Za-z0-9-]+(?: ?[\[(]dot[\])] ?[A-Za-z0-9-]+)+"),
+    "hidden_email": re.compile(r"(?<![A-Za-z0-9._+-])[A-Za-z0-9._+-]+ ?[\[(]at[\])] ?[A-Za-z0-9-]+(?: ?[\[(]dot[\])] ?[A-Za-z0-9-]+)+"),
     # (555) 010-1234, 555-010-1234
     "local_phone": re.compile(r"(?<![0-9+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9-])"),
     # 000-00-0000
@@ -71,11 +75,21 @@ def _upto_255(digits: str) -> bool:
     return len(value) < 4 and int(value or 0) <= 255
 
 
+def _mail_spans(text: str) -> Iterator[Span]:
+    """Names, @ and hosts with a dot in them, found from each @."""
+    done, at = 0, text.find("@")
+    while at >= 0:
+        start = done + len(text[done:at].rstrip(_MAIL_NAME))
+        host = _MAIL_HOST.match(text, at + 1) if start < at else None
+        done = host.end() if host else at + 1
+        if host:
+            yield start, done, "email"
+        at = text.find("@", done)
+
+
 def strict_spans(text: str) -> list[Span]:
     """Mail addresses, IP addresses, payment cards and international phone numbers."""
-    spans: list[Span] = []
-    if "@" in text:
-        spans += [(*m.span(), "email") for m in _EMAIL.finditer(text)]
+    spans: list[Span] = [*_mail_spans(text)]
     spans += [(*m.span(), "ip") for m in _IP.finditer(text) if all(_upto_255(p) for p in m[0].split("."))]
     spans += [(*m.span(), "card") for m in _CARD.finditer(text)
               if m.end() - m.start() >= 14 and 14 <= len(d := _digits(m[0])) <= 19 and _luhn(d)]
@@ -84,10 +98,26 @@ def strict_spans(text: str) -> list[Span]:
     return spans
 
 
-def wide_spans(text: str, strict: list[Span]) -> list[Span]:
+class Places:
+    """Where spans lie, for many questions about one text."""
+
+    def __init__(self, spans: list[Span]):
+        self.starts = sorted(start for start, _, _ in spans)
+        self.reach = list(accumulate((end for _, end, _ in sorted(spans)), max))
+
+    def overlap(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.reach[before - 1] > start
+
+    def near(self, start: int, distance: int) -> bool:
+        after = bisect_right(self.starts, start - distance)
+        return after < len(self.starts) and self.starts[after] < start + distance
+
+
+def wide_spans(text: str, strict: Places) -> list[Span]:
     """Candidates of the wide patterns that overlap no strict span."""
     return [(*m.span(), kind) for kind, pattern in _WIDE.items() for m in pattern.finditer(text)
-            if not any(m.start() < end and start < m.end() for start, end, _ in strict)]
+            if not strict.overlap(*m.span())]
 
 
 def _format_vote(kind: str, found: str) -> int:
@@ -123,12 +153,11 @@ def votes(text: str, span: Span) -> Votes:
     return _format_vote(kind, text[start:end]), _gazetteer_vote(kind, text[start:end]), _context_vote(text, start)
 
 
-def traits(text: str, span: Span, strict: list[Span]) -> tuple[int, ...]:
+def traits(text: str, span: Span, strict: Places) -> tuple[int, ...]:
     """What the span classifier sees: kind, cue words, personal data nearby, ends of the string, its length."""
     start, end, kind = span
     context = _context_vote(text, start)
-    near = any(abs(start - s) < 200 for s, _, _ in strict)
-    return (*(kind == k for k in WIDE), context > 0, context < 0, near, text[end - 1].isdigit(), end - start > 16)
+    return (*(kind == k for k in WIDE), context > 0, context < 0, strict.near(start, 200), text[end - 1].isdigit(), end - start > 16)
 
 
 def estimate_reliability(patterns: dict[tuple[str, Votes], float], rounds: int = 50) -> dict[tuple[str, Votes], float]:
@@ -190,11 +219,10 @@ def fit(documents: DataFrame) -> np.ndarray:
         for batch in batches:
             for value in batch["text"]:
                 text = value.as_py() or ""
-                strict: list[Span] | None = None
-                for span in wide_spans(text, []):
-                    strict = strict_spans(text) if strict is None else strict
-                    if not any(span[0] < end and start < span[1] for start, end, _ in strict):
-                        seen[span[2], votes(text, span), traits(text, span, strict)] += 1
+                if candidates := wide_spans(text, Places([])):
+                    strict = Places(strict_spans(text))
+                    seen.update((span[2], votes(text, span), traits(text, span, strict))
+                                for span in candidates if not strict.overlap(*span[:2]))
         yield pa.RecordBatch.from_pydict(
             {"kind": [k for k, _, _ in seen], "votes": [v for _, v, _ in seen],
              "traits": [[int(x) for x in t] for _, _, t in seen], "n": list(seen.values())},
@@ -213,7 +241,8 @@ def fit(documents: DataFrame) -> np.ndarray:
 def spans(text: str, weights: np.ndarray) -> list[Span]:
     """All strict spans and the candidates that the classifier accepts, by start and then kind."""
     strict = strict_spans(text)
-    found = strict + [s for s in wide_spans(text, strict) if np.dot((*traits(text, s, strict), 1), weights) >= 0]
+    places = Places(strict)
+    found = strict + [s for s in wide_spans(text, places) if np.dot((*traits(text, s, places), 1), weights) >= 0]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 

@@ -37,7 +37,7 @@ FEATURES = ("insults", "insult_density", "distinct_insults", "near_reader", "hid
             "capitals", "exclamations", "signs", "length")
 
 _WORD = re.compile(r"[^\W\d_]+")
-_HIDDEN = re.compile(r"[^\W\d_]+(?:[*@$!|013457]+[^\W\d_]+)+")
+_HIDDEN = re.compile(r"(?<![^\W\d_])[^\W\d_]+(?:[*@$!|013457]+[^\W\d_]+)+")
 _UNHIDE = str.maketrans("@$!|013457", "asiioieast")
 _READER = re.compile(r"\b(you|your|yours|yourself|ur|du|dich|dir|dein\w*|tu|toi|ton|ta|tes|vous|votre|usted|tú|te|ti)\b", re.I)
 _CAPITALS = bytes(range(65, 91))

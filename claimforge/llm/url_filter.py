@@ -40,7 +40,8 @@ LEAST_SHARE = 1e-5
 LISTED_SHARE = 1e-4
 
 _WORD = re.compile(r"[a-z]+")
-_TAG = re.compile(r"<(script|style)\b.*?</\1\s*>|<[^>]*>", re.S | re.I)
+#: Tags, and scripts and styles with what they hold; none goes on past the next one, so unclosed ones take linear time.
+_TAG = re.compile(r"<(script|style)\b[^<]*+(?:<(?!/?(?:script|style)\b)[^<]*+)*+</\1\s*>|<[^<>]*+>", re.I)
 _LONGEST = 20
 
 
