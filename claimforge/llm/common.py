@@ -49,7 +49,7 @@ def connected_components(links: DataFrame, rounds: int = 60) -> DataFrame:
     node's neighbours are ever gathered in one place.
     """
     def settled(edges: DataFrame) -> DataFrame:
-        return edges.where("a != b").distinct().mapInArrow(_forest, "a long, b long").checkpoint()
+        return stored(edges.where("a != b").distinct().mapInArrow(_forest, "a long, b long"))
 
     edges = settled(links.select(F.col("a").cast("long").alias("a"), F.col("b").cast("long").alias("b")))
     for _ in range(rounds):

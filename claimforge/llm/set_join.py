@@ -310,9 +310,8 @@ def similar_groups(documents: DataFrame, size: int, percent: int) -> DataFrame:
 
     ``documents(doc_id, text)``: a document's set holds its distinct runs of
     ``size`` words, A-Z lower-cased, or its whole word sequence if that is
-    shorter.  Returns doc_id, n_shingles, component_id (the smallest doc_id
-    reachable by links) and n_links (distinct texts linked to it directly, as
-    far as they were compared) for every row.  Null texts and those without
+    shorter.  Returns doc_id, n_shingles and component_id (the smallest doc_id
+    reachable by links) for every row.  Null texts and those without
     words link with nothing.  Rows without a doc_id are returned without a
     component and take no part; repeated rows fall into one group; other
     columns are ignored.
@@ -354,22 +353,18 @@ def similar_groups(documents: DataFrame, size: int, percent: int) -> DataFrame:
     more = (listed.groupBy(F.pmod("token", F.lit(buckets)).alias("bucket"))
             .applyInArrow(_open_pairs(percent), "a long, b long").distinct())
     rest = _overlaps(more, texts, size).where(similar).select("a", "b")
-    links = links.unionAll(around).unionAll(rest).checkpoint()
+    links = stored(links.unionAll(around).unionAll(rest))
 
     # from sets to documents: a group's number is its smallest doc_id
     grouped = sets.join(connected_components(links).withColumnRenamed("id", "set_id"), "set_id", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "set_id"))
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    degree = (links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).groupBy(F.col("a").alias("set_id"))
-              .agg(F.count_distinct("b").alias("n_links")))
-    by_set = (grouped.select("set_id", "component").join(smallest, "component").join(degree, "set_id", "left")
-              .select("set_id", "component_id", F.coalesce("n_links", F.lit(0)).alias("n_links")))
+    by_set = grouped.select("set_id", "component").join(smallest, "component").select("set_id", "component_id")
     # sets of no words have no component; each document is its own
     return (described.join(by_set, "set_id", "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("doc_id").isNotNull(), F.when(F.col("n_shingles") > 0, F.col("component_id"))
-                           .otherwise(F.col("doc_id"))).alias("component_id"),
-                    F.coalesce("n_links", F.lit(0)).alias("n_links")))
+                           .otherwise(F.col("doc_id"))).alias("component_id")))
 
 
 def first_of_groups(documents: DataFrame, size: int, percent: int) -> DataFrame:
