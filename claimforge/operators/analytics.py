@@ -65,13 +65,17 @@ def rate_table(spark, rates: dict[str, str] = PAYER_RATES) -> DataFrame:
 def reprice_lines(current_lines: DataFrame, headers: DataFrame, rates: DataFrame) -> DataFrame:
     """Lines repriced at their payer's rate: allowed = paid = round(charge x rate, 2)."""
     payer = headers.select("claim_id", "payer_type")
-    priced = (current_lines.select("claim_id", "service_line_number", "line_charge")
-              .join(payer, "claim_id", "left")
-              .join(F.broadcast(rates), "payer_type", "left")
-              .withColumn("rate", F.coalesce(F.col("rate"), F.lit(DEFAULT_RATE).cast(RATE_TYPE))))
-    allowed = F.round(F.col("line_charge") * F.col("rate"), 2).cast("decimal(18,2)")
+    priced = with_allowed_amount(current_lines.select("claim_id", "service_line_number", "line_charge")
+                                 .join(payer, "claim_id", "left"), rates)
     return priced.select("claim_id", "service_line_number", "payer_type", "rate", "line_charge",
-                         allowed.alias("line_allowed"), allowed.alias("line_paid"))
+                         F.col("allowed").alias("line_allowed"), F.col("allowed").alias("line_paid"))
+
+
+def with_allowed_amount(lines: DataFrame, rates: DataFrame) -> DataFrame:
+    """``lines(payer_type, line_charge)`` with their payer's rate and the amount it allows."""
+    priced = lines.join(F.broadcast(rates), "payer_type", "left").withColumn(
+        "rate", F.coalesce(F.col("rate"), F.lit(DEFAULT_RATE).cast(RATE_TYPE)))
+    return priced.withColumn("allowed", F.round(F.col("line_charge") * F.col("rate"), 2).cast("decimal(18,2)"))
 
 
 def union_batches(frames: dict[str, DataFrame]) -> DataFrame:

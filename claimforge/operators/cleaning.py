@@ -121,17 +121,19 @@ def clean_claim_lines(raw: DataFrame) -> DataFrame:
     return with_reject_reason(typed, ["claim_id"])
 
 
-def current_claim_lines(clean_lines: DataFrame) -> DataFrame:
+def current_claim_lines(clean_lines: DataFrame, first_arrival: bool = False) -> DataFrame:
     """Current version of each (claim_id, service_line_number) among clean lines.
 
     The latest ``received_at`` wins, then the greater ``source_file``, then the
     greater remaining values; ``version_count`` counts the clean rows of the key.
+    With ``first_arrival``, ``first_received_at`` tells when the first of them came.
     """
     lines = clean_lines
     if "reject_reason" in lines.columns:
         lines = lines.filter(F.col("reject_reason").isNull()).drop("reject_reason")
     return latest_version(
-        lines, ["claim_id", "service_line_number"], ["received_at", "source_file"], "version_count"
+        lines, ["claim_id", "service_line_number"], ["received_at", "source_file"], "version_count",
+        {"first_received_at": F.min("received_at")} if first_arrival else None,
     )
 
 
@@ -169,6 +171,21 @@ def rejected_claim_headers(raw: DataFrame) -> DataFrame:
     return quarantine_missing_keys(raw, ["claim_id"])
 
 
+# ------------------------------------------------------------------ denials
+
+
+def latest_denial_notices(raw: DataFrame) -> DataFrame:
+    """claim_id, service_line_number and denial_code of each denied line, by its latest notice.
+
+    Of notices that arrived together, the greatest code counts.  Notices that
+    name no line are left out.
+    """
+    notices = raw.select(clean_text("claim_id").alias("claim_id"), to_int("service_line_number").alias("service_line_number"),
+                         F.struct("received_at", F.upper(clean_text("denial_code")).alias("code")).alias("notice"))
+    named = notices.filter(~is_blank("claim_id") & F.col("service_line_number").isNotNull())
+    return named.groupBy("claim_id", "service_line_number").agg(F.max("notice")["code"].alias("denial_code"))
+
+
 # ---------------------------------------------------------- claim diagnoses
 
 

@@ -9,7 +9,7 @@ has to fit in one task, unlike a window over the key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,19 +29,20 @@ def latest_version(
     keys: Sequence[str],
     order: Sequence[str],
     count_col: str | None = None,
+    also: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """One row per key: the greatest in ``order``, then in the remaining columns.
 
     Columns compare in the order given, nulls lowest.  With ``count_col`` the
-    number of input rows of each key is added.  Null keys form their own group.
+    number of input rows of each key is added; ``also`` adds aggregates over
+    them.  Null keys form their own group.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
     packed = F.struct(*[F.col(c) for c in [*order, *rest]])
-    aggs: list[Column] = [F.max(packed).alias(_WINNER)]
-    if count_col:
-        aggs.append(F.count(F.lit(1)).alias(count_col))
-    grouped = df.groupBy(*keys).agg(*aggs)
-    return _restore(grouped, df.columns, keys, [count_col] if count_col else [])
+    extra = {count_col: F.count(F.lit(1))} if count_col else {}
+    extra |= also or {}
+    grouped = df.groupBy(*keys).agg(F.max(packed).alias(_WINNER), *[c.alias(name) for name, c in extra.items()])
+    return _restore(grouped, df.columns, keys, list(extra))
 
 
 def first_by(

@@ -1,14 +1,14 @@
 """Gold dimensions: one row per business key with a hash surrogate key.
 
-Dimensions are rebuilt from silver on each run (no history).  Where a key
-repeats, a fixed ordering picks the surviving row, so a rebuild always gives
-the same table.  The calendar is generated from the claim date bounds without
+Dimensions are rebuilt from silver on each run; the members also have a table
+with their history.  Where a key repeats, a fixed ordering picks the surviving
+row, so a rebuild always gives the same table.  The calendar is generated from the claim date bounds without
 bringing them to the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimforge.functions import clean_text, hash_key, is_blank
@@ -36,6 +36,27 @@ def dim_members(enrollments: DataFrame) -> DataFrame:
     return one.select(*cols).withColumn("member_key", hash_key("member_id"))
 
 
+def dim_members_history(enrollments: DataFrame) -> DataFrame:
+    """One row for each period in which a member's attributes stayed as they were delivered.
+
+    Each delivery counts once per member, with the row of the latest enrolment
+    start (ties as in ``dim_members``).  A version opens when a delivery changes
+    any attribute, case aside, also back to earlier values, and holds until the
+    next one opens.  A member's window has one row per delivery at most.
+    """
+    upper = {c: F.upper(c) for c in ("gender", "state", "payer_type")}
+    cols = ["gender", "birth_date", "state", "zip3", "payer_type"]
+    told = (enrollments.filter(~is_blank("member_id")).withColumns(upper)
+            .select("member_id", "received_at", "eligibility_start_date", *cols))
+    told = first_by(told, ["member_id", "received_at"], [("eligibility_start_date", False), *((c, True) for c in cols)])
+    ordered = Window.partitionBy("member_id").orderBy("received_at")
+    attributes = F.struct(*cols)
+    opened = told.withColumn("before", F.lag(attributes).over(ordered)).filter(~attributes.eqNullSafe(F.col("before")))
+    next_from = F.lead("received_at").over(ordered)
+    return opened.select("member_id", F.row_number().over(ordered).alias("version"), *cols,
+                         F.col("received_at").alias("valid_from"), next_from.alias("valid_to"), next_from.isNull().alias("is_current"))
+
+
 def dim_providers(providers: DataFrame) -> DataFrame:
     """One row per rendering NPI; repeats keep the smallest remaining values."""
     cols = ["rendering_npi", "billing_npi", "provider_name", "taxonomies", "provider_specialty"]

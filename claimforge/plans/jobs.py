@@ -12,7 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimforge.operators import analytics, audit, cleaning, membership, models, quality, reports
+from claimforge.operators import analytics, audit, cleaning, dimensions, membership, models, payments, quality, reports
 from claimforge.operators.audit import RUN_LOG_SCHEMA, RunContext
 from claimforge.plans import pipeline
 from claimforge.plans.warehouse import Warehouse
@@ -71,6 +71,11 @@ def gold_dim_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return _wh(spark, data_dir).dim_members
 
 
+def gold_dim_members_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated versions of each member's attributes."""
+    return dimensions.dim_members_history(_wh(spark, data_dir).enrollments)
+
+
 def gold_dim_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _wh(spark, data_dir).dim_providers
 
@@ -310,8 +315,36 @@ def provider_cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.provider_cost_outliers(_wh(spark, data_dir).claim_header_view)
 
 
+# ----------------------------------------------------------------- payments
+
+def adjudicate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current line decided anew: pay or deny, the reason, and the difference to what was paid."""
+    wh = _wh(spark, data_dir)
+    return payments.adjudicate_claims(wh.current_lines, wh.headers, membership.claims_outside_eligibility(wh.headers, wh.enrollments),
+                                      wh.dim_procedure_codes, analytics.rate_table(spark))
+
+
+def timely_filing_denials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Denied lines that arrived after their payer's filing limit."""
+    wh = _wh(spark, data_dir)
+    return payments.timely_filing_denials(wh.dated_lines, wh.headers, wh.denials)
+
+
+def late_claims_reserve(spark: SparkSession, data_dir: str, cutoff: _dt.date = payments.DEFAULT_CUTOFF) -> DataFrame:
+    """Expected payments for claims that are incurred but not yet received, per payer and service month."""
+    wh = _wh(spark, data_dir)
+    return payments.late_claims_reserve(wh.dated_lines, wh.header_keys, cutoff)
+
+
 # ------------------------------------------------------------------ quality
 
+def repair_unmatched_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes that fail their lookup, with the known code that each probably stands for."""
+    wh = _wh(spark, data_dir)
+    return quality.repair_unmatched_codes(wh.diagnoses, wh.current_lines, wh.headers, wh.dim_diagnosis_codes,
+                                          wh.dim_revenue_codes, wh.dim_providers)
+
+
 def dq_duplicate_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
     return quality.duplicate_grain_issues(wh.raw("claim_headers"), wh.clean_lines)
@@ -363,6 +396,16 @@ def read_layer_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("bronze", "claim_lines", required=("run_id", "ingestion_timestamp"))
 
 
+def silver_reference_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Providers, payers, code sets and membership months stored in silver; a profile of their columns."""
+    store, bronze = _store(spark), RunContext("bronze-1", _LOAD_TIME)
+    pipeline.ingest_raw_deliveries(spark, data_dir, store, bronze, ("providers", "enrollments"))
+    pipeline.ingest_reference_sets(spark, data_dir, store, bronze)
+    pipeline.store_member_months(spark, store, bronze)
+    pipeline.copy_reference_tables(spark, store, RunContext("silver-1", _LOAD_TIME), bronze.run_id)
+    return pipeline.profile_reference_tables(store)
+
+
 def append_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim headers stored, pharmacy claims appended with their wider layout, read back merged."""
     wh = _wh(spark, data_dir)
@@ -422,8 +465,7 @@ def recent_quality_issues(spark: SparkSession, data_dir: str, n: int = 50) -> Da
     return audit.recent_quality_issues(store.read("gold", "dq_issues"), n)
 
 
-# Layer tables a complete load is expected to hold; bronze membership months
-# have no delivery of their own, so a load never writes them.
+# Layer tables a complete load is expected to hold.
 EXPECTED_TABLES = [
     *[("bronze", t) for t in ("claim_headers", "claim_lines", "claim_diagnoses", "enrollments", "providers",
                               "pharmacy_claims", "membership_month", "payers", "ref_icd10_diagnosis",
@@ -452,6 +494,12 @@ def predict_line_denial(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.predict_line_denial(feats)
 
 
+def predict_line_charge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected charge of every priced current line (model fitted on the training split)."""
+    wh = _wh(spark, data_dir)
+    return models.predict_line_charge(models.charge_features(wh.current_lines, wh.headers, wh.dim_providers))
+
+
 def provider_peer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Providers grouped into peer clusters by cost and utilization profile."""
     wh = _wh(spark, data_dir)

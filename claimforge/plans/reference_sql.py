@@ -670,3 +670,131 @@ SELECT source_file AS gold_run_id, max(received_at) AS issue_timestamp, 'DUPLICA
 FROM (SELECT source_file, trim(claim_id) AS id, max(received_at) AS received_at FROM claim_headers
       WHERE trim(claim_id) <> '' GROUP BY ALL HAVING count(*) > 1)
 GROUP BY source_file ORDER BY issue_timestamp DESC, gold_run_id LIMIT 50"""
+
+
+GOLD_DIM_MEMBERS_HISTORY = _q(f"""
+, told AS (
+  SELECT member_id, received_at, upper(gender) AS gender, birth_date, upper(state) AS state, zip3, upper(payer_type) AS payer_type
+  FROM silver_enrollments WHERE NOT {_blank('member_id')}
+  QUALIFY row_number() OVER (PARTITION BY member_id, received_at ORDER BY eligibility_start_date DESC NULLS LAST,
+    upper(gender) NULLS LAST, birth_date NULLS LAST, upper(state) NULLS LAST, zip3 NULLS LAST, upper(payer_type) NULLS LAST) = 1)
+, opened AS (
+  SELECT * FROM told WINDOW m AS (PARTITION BY member_id ORDER BY received_at)
+  QUALIFY row_number() OVER m = 1 OR gender IS DISTINCT FROM lag(gender) OVER m OR birth_date IS DISTINCT FROM lag(birth_date) OVER m
+    OR state IS DISTINCT FROM lag(state) OVER m OR zip3 IS DISTINCT FROM lag(zip3) OVER m
+    OR payer_type IS DISTINCT FROM lag(payer_type) OVER m)
+SELECT member_id, CAST(row_number() OVER m AS INTEGER) AS version, gender, birth_date, state, zip3, payer_type,
+       received_at AS valid_from, lead(received_at) OVER m AS valid_to, lead(received_at) OVER m IS NULL AS is_current
+FROM opened WINDOW m AS (PARTITION BY member_id ORDER BY received_at)""".replace("\n, told AS", ", told AS", 1))
+
+_RATE = """CASE h.payer_type WHEN 'Medicaid' THEN 0.60 WHEN 'Medicare' THEN 0.75 WHEN 'Commercial' THEN 0.85
+  WHEN 'Medicare Supplement' THEN 0.80 WHEN 'Unspecified' THEN 0.65 ELSE 0.70 END"""
+
+ADJUDICATE_CLAIMS = _q(f"""
+, billed AS (
+  SELECT l.*, h.claim_id AS header, h.member_id, h.rendering_npi, h.service_from_date, h.payer_type,
+         round(l.line_charge * {_RATE}, 2)::DECIMAL(18,2) AS allowed
+  FROM current_lines l LEFT JOIN silver_headers h ON h.claim_id = l.claim_id)
+, first_claims AS (
+  SELECT member_id, rendering_npi, service_from_date, procedure_code, min(claim_id) AS first_claim FROM billed
+  WHERE NOT {_blank('member_id')} AND NOT {_blank('rendering_npi')} AND NOT {_blank('procedure_code')}
+    AND service_from_date IS NOT NULL GROUP BY 1, 2, 3, 4)
+, decided AS (
+  SELECT b.*, CASE
+    WHEN header IS NULL THEN 'NO_HEADER'
+    WHEN {_blank('b.member_id')} OR b.service_from_date IS NULL THEN 'INCOMPLETE'
+    WHEN NOT EXISTS (SELECT 1 FROM silver_enrollments e WHERE e.member_id = b.member_id
+                     AND e.eligibility_start_date <= b.service_from_date
+                     AND coalesce(e.eligibility_end_date, b.service_from_date) >= b.service_from_date) THEN 'NOT_COVERED'
+    WHEN b.procedure_code IS NULL OR b.procedure_code NOT IN (SELECT procedure_code FROM dim_procedure_codes) THEN 'UNKNOWN_PROCEDURE'
+    WHEN coalesce(line_charge, 0) <= 0 THEN 'NO_CHARGE'
+    WHEN b.claim_id > f.first_claim THEN 'DUPLICATE' END AS reason
+  FROM billed b LEFT JOIN first_claims f ON f.member_id = b.member_id AND f.rendering_npi = b.rendering_npi
+    AND f.service_from_date = b.service_from_date AND f.procedure_code = b.procedure_code)
+SELECT claim_id, service_line_number, CASE WHEN reason IS NULL THEN 'PAY' ELSE 'DENY' END AS decision, reason,
+       CASE WHEN reason IS NULL THEN allowed ELSE 0 END::DECIMAL(18,2) AS adjudicated_paid, line_paid AS payer_paid,
+       (CASE WHEN reason IS NULL THEN allowed ELSE 0 END - line_paid)::DECIMAL(19,2) AS difference
+FROM decided""".replace("\n, billed AS", ", billed AS", 1))
+
+TIMELY_FILING_DENIALS = _q(f"""
+, notices AS (
+  SELECT {_t('claim_id')} AS claim_id, {_int('service_line_number')} AS n, upper({_t('denial_code')}) AS denial_code FROM line_denials
+  QUALIFY row_number() OVER (PARTITION BY {_t('claim_id')}, {_int('service_line_number')}
+                             ORDER BY received_at DESC, upper({_t('denial_code')}) DESC NULLS LAST) = 1)
+, arrivals AS (SELECT claim_id, service_line_number, min(received_at)::DATE AS arrived_on FROM silver_lines GROUP BY 1, 2)
+, late AS (
+  SELECT l.claim_id, l.service_line_number, h.payer_type, h.service_from_date, a.arrived_on,
+         CAST(a.arrived_on - h.service_from_date AS INTEGER) AS lag_days,
+         CASE upper({_t('h.payer_type')}) WHEN 'COMMERCIAL' THEN 90 WHEN 'MEDICAID' THEN 180 WHEN 'UNSPECIFIED' THEN 180
+              WHEN 'MEDICARE' THEN 365 WHEN 'MEDICARE SUPPLEMENT' THEN 365 END AS limit_days,
+         d.denial_code, l.line_charge, coalesce(l.line_paid > 0, false) AS overturned
+  FROM current_lines l JOIN silver_headers h ON h.claim_id = l.claim_id
+  JOIN arrivals a ON a.claim_id = l.claim_id AND a.service_line_number = l.service_line_number
+  JOIN notices d ON d.claim_id = l.claim_id AND d.n = l.service_line_number)
+SELECT * FROM late WHERE lag_days > limit_days""".replace("\n, notices AS", ", notices AS", 1))
+
+LATE_CLAIMS_RESERVE = _q(f"""
+, dated AS (
+  SELECT p.payer_key, strftime(h.service_from_date, '%Y-%m') AS year_month,
+         date_diff('month', h.service_from_date, {_HORIZON}) AS month_age,
+         greatest(date_diff('month', h.service_from_date, a.arrived), 0) AS age, a.arrived <= {_HORIZON} AS known,
+         coalesce(l.line_paid, 0) AS paid
+  FROM current_lines l JOIN silver_headers h ON h.claim_id = l.claim_id JOIN payer_lookup p ON p.payer_type = h.payer_type
+  JOIN (SELECT claim_id, service_line_number, min(received_at)::DATE AS arrived FROM silver_lines GROUP BY 1, 2) a
+    ON a.claim_id = l.claim_id AND a.service_line_number IS NOT DISTINCT FROM l.service_line_number
+  WHERE h.service_from_date <= {_HORIZON})
+, months AS (
+  SELECT payer_key, year_month, month_age, coalesce(sum(paid) FILTER (WHERE known), 0) AS paid_known,
+         coalesce(sum(paid) FILTER (WHERE NOT known), 0) AS paid_later FROM dated GROUP BY 1, 2, 3)
+, triangle AS (
+  SELECT m.payer_key, m.year_month, m.month_age, a.age,
+         coalesce((SELECT sum(d.paid) FROM dated d WHERE d.known AND d.payer_key = m.payer_key AND d.year_month = m.year_month
+                   AND d.age <= a.age), 0) AS upto
+  FROM months m, LATERAL (SELECT unnest(range(0, m.month_age + 1)) AS age) a)
+, growth AS (
+  SELECT a.payer_key, a.age, CASE WHEN sum(a.upto) = 0 THEN 1 ELSE sum(b.upto)::DOUBLE / sum(a.upto)::DOUBLE END AS factor
+  FROM triangle a JOIN triangle b ON b.payer_key = a.payer_key AND b.year_month = a.year_month AND b.age = a.age + 1 GROUP BY 1, 2)
+, expected AS (
+  SELECT m.*, paid_known::DOUBLE * coalesce((SELECT product(factor) FROM growth g WHERE g.payer_key = m.payer_key AND g.age >= m.month_age), 1)
+    AS paid_expected FROM months m)
+SELECT payer_key, year_month, CAST(month_age AS INTEGER) AS age, paid_known::DECIMAL(28,2) AS paid_known, paid_expected,
+       paid_expected - paid_known::DOUBLE AS reserve, paid_later::DECIMAL(28,2) AS paid_later
+FROM expected""".replace("\n, dated AS", ", dated AS", 1))
+
+_UNMATCHED = """
+SELECT '{field}' AS field, v.value, any_value(v.rows) AS rows, count(DISTINCT k.code) AS candidates,
+       CASE WHEN count(DISTINCT k.code) = 1 THEN min(k.code) END AS proposed_code
+FROM (SELECT {column} AS value, count(*) AS rows FROM {source} WHERE NOT {blank} GROUP BY 1) v
+LEFT JOIN (SELECT {column} AS code FROM {known}) k ON {match}
+WHERE v.value NOT IN (SELECT {column} FROM {known}) GROUP BY v.value"""
+
+
+def _unmatched(column: str, source: str, known: str, match: str) -> str:
+    return _UNMATCHED.format(field=column, column=column, source=source, known=known, match=match, blank=_blank(column))
+
+
+REPAIR_UNMATCHED_CODES = _q(" UNION ALL ".join([
+    _unmatched("diagnosis_code", "silver_diagnoses", "dim_diagnosis_codes", "replace(v.value, '.', '') = replace(k.code, '.', '')"),
+    _unmatched("revenue_code", "current_lines", "dim_revenue_codes", "ltrim(v.value, '0') = ltrim(k.code, '0')"),
+    _unmatched("rendering_npi", "silver_headers", "dim_providers", "substr(v.value, 2) = k.code OR v.value = substr(k.code, 2)"),
+]))
+
+
+def _profile(table: str, source: str, text: tuple[str, ...], other: tuple[str, ...] = ()) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS rows, count({v}) AS filled, "
+        f"count(DISTINCT {v}) AS distinct_values, {f'max(length({v}))' if c in text else 'NULL'}::INTEGER AS longest FROM {source}"
+        for c in (*text, *other) for v in [_t(c) if c in text else c])
+
+
+SILVER_REFERENCE_TABLES = _q(" UNION ALL ".join([
+    _profile("providers", "providers", ("rendering_npi", "billing_npi", "provider_name", "provider_specialty", "taxonomies")),
+    _profile("payers", "payers", ("payer_name",), ("payer_id",)),
+    _profile("ref_icd10_diagnosis", "diagnosis_codes", ("diagnosis_code", "short_description", "long_description")),
+    _profile("ref_hcpcs", "procedure_codes", ("hcpc", "long_description", "short_description", "coverage_status_code")),
+    _profile("ref_revenue_codes", "revenue_codes", ("revenue_code", "description")),
+    _profile("ref_place_of_service", "place_codes",
+             ("Place_of_Service_Code", "Place_of_Service_Name", "Place_of_Service_Description")),
+    _profile("membership_month", "member_months", ("member_id", "payer_type"),
+             ("eligibility_start_date", "eligibility_end_date", "enroll_year", "year", "Date_ID", "member_count")),
+]))

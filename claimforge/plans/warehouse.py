@@ -61,6 +61,15 @@ class Warehouse:
     def current_lines(self) -> DataFrame:
         return cleaning.current_claim_lines(self.clean_lines)
 
+    @cached_property
+    def dated_lines(self) -> DataFrame:
+        """Current lines with ``first_received_at``, the arrival of their first version."""
+        return cleaning.current_claim_lines(self.clean_lines, first_arrival=True)
+
+    @cached_property
+    def denials(self) -> DataFrame:
+        return cleaning.latest_denial_notices(self.raw("line_denials"))
+
     @cached_property
     def headers(self) -> DataFrame:
         return cleaning.current_claim_headers(self.raw("claim_headers"))

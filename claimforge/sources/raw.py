@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimforge.sources.files import ingest_csv
+
 # Delivery tables that grow with the data.
 DELIVERY_TABLES = (
     "claim_headers", "claim_lines", "claim_diagnoses", "enrollments", "providers", "pharmacy_claims",
@@ -36,6 +38,9 @@ RAW_SCHEMAS = {
         "paid_date string, quantity string, days_supply string, billed_amount string, allowed_amount string, "
         "paid_amount string, member_cost_share string, pharmacy_npi string, source_file string, "
         "received_at timestamp"),
+    "line_denials": (
+        "claim_id string, service_line_number string, denial_code string, denied_on string, source_file string, "
+        "received_at timestamp"),
     "payers": "payer_id bigint, payer_name string",
     "diagnosis_codes": "diagnosis_code string, short_description string, long_description string",
     "procedure_codes": "hcpc string, long_description string, short_description string, coverage_status_code string",
@@ -55,9 +60,17 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Expected columns that no file delivers are added as nulls; delivered
     columns that were not expected are kept, after the others.
     """
-    df = spark.read.option("mergeSchema", "true").parquet(table_path(data_dir, name))
+    return _with_expected(spark.read.option("mergeSchema", "true").parquet(table_path(data_dir, name)), name)
+
+
+def read_raw_csv(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The same for a table delivered as headed CSV files in the folder of its name."""
+    return _with_expected(ingest_csv(spark, f"{data_dir.rstrip('/')}/{name}"), name)
+
+
+def _with_expected(df: DataFrame, name: str) -> DataFrame:
     if name not in RAW_SCHEMAS:
         return df
     expected = dict(column.split(" ") for column in RAW_SCHEMAS[name].split(", "))
-    missing = {c: F.lit(None).cast(kind) for c, kind in expected.items() if c not in df.columns}
-    return df.withColumns(missing).select(*expected, *[c for c in df.columns if c not in expected])
+    return df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast(kind).alias(c) for c, kind in expected.items()],
+                     *[c for c in df.columns if c not in expected])

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 RAW_TABLES = (
     "claim_headers", "claim_lines", "claim_diagnoses", "enrollments", "providers", "pharmacy_claims",
     "payers", "diagnosis_codes", "procedure_codes", "revenue_codes", "place_codes",
+    "line_denials",
 )
 
 
