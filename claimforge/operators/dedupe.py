@@ -35,14 +35,15 @@ def latest_version(
 
     Columns compare in the order given, nulls lowest.  With ``count_col`` the
     number of input rows of each key is added; ``also`` adds aggregates over
-    them.  Null keys form their own group.
+    them, which may take the place of columns.  Null keys form their own group.
     """
-    rest = [c for c in df.columns if c not in keys and c not in order]
+    columns = [c for c in df.columns if c not in (also or {})]
+    rest = [c for c in columns if c not in keys and c not in order]
     packed = F.struct(*[F.col(c) for c in [*order, *rest]])
     extra = {count_col: F.count(F.lit(1))} if count_col else {}
     extra |= also or {}
     grouped = df.groupBy(*keys).agg(F.max(packed).alias(_WINNER), *[c.alias(name) for name, c in extra.items()])
-    return _restore(grouped, df.columns, keys, list(extra))
+    return _restore(grouped, columns, keys, list(extra))
 
 
 def first_by(

@@ -10,10 +10,12 @@ merge of k rows per partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimforge.functions import year_month
+from claimforge.functions import hash_key, year_month
 
 MONEY_SUM = "decimal(28,2)"
 
@@ -193,70 +195,55 @@ def executive_kpis(fact_header: DataFrame, fact_line: DataFrame) -> DataFrame:
 
 
 def claims_by_dimension(
-    fact_header: DataFrame,
-    fact_line: DataFrame,
-    bridge: DataFrame,
+    headers: DataFrame,
+    lines: DataFrame,
+    diagnoses: DataFrame,
     dim_payers: DataFrame,
     dim_providers: DataFrame,
     dim_place: DataFrame,
     dim_procedures: DataFrame,
     dim_diagnosis: DataFrame,
 ) -> DataFrame:
-    """Claims and spend per code of five dimensions, stacked as (dimension, code).
+    """Claims and spend per code of five dimensions, stacked as (dimension, code); unknown codes count together as null.
 
-    Header dimensions and diagnoses work on per-claim sums; procedures on
-    per-(claim, procedure) sums.  A claim counts once per distinct known
-    diagnosis code.
+    A claim counts once per distinct code.  Its lines and its known diagnoses are
+    folded into one row, which then gives an entry for each code, so lines,
+    headers and diagnoses are each read once.  Sums are grouped by the
+    delivered code first and looked up after that, so a provider with many
+    claims is combined before any join.
     """
-    money_cols = ["line_charge", "line_allowed", "line_paid"]
-    per_claim = fact_line.groupBy("claim_id").agg(*[F.sum(c).alias(c) for c in money_cols])
-    h = fact_header.select("claim_id", "claim_fact_header_key", "payer_key", "provider_key",
-                           "place_of_service_key").join(per_claim, "claim_id", "inner")
-
-    def rollup(df: DataFrame, name: str, code_col: str) -> DataFrame:
-        return df.groupBy(F.col(code_col).alias("code")).agg(
-            F.count(F.lit(1)).alias("claims"),
-            *[F.sum(c).cast(MONEY_SUM).alias(c) for c in money_cols],
-        ).select(F.lit(name).alias("dimension"), "code", "claims", *money_cols)
-
-    # Header dimensions in one aggregate: each claim contributes one row per
-    # dimension (payer, provider, place), grouped by (dimension, key); keys are
-    # then turned into codes by one lookup of the aggregated rows.
-    per_dimension = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("dimension"), F.col(key).alias("key"))
-        for name, key in (("payer", "payer_key"), ("provider", "provider_key"),
-                          ("place_of_service", "place_of_service_key"))]))
-    stacked = h.select(*money_cols, per_dimension.alias("d")).select("d.dimension", "d.key", *money_cols)
-    header_groups = stacked.groupBy("dimension", "key").agg(
-        F.count(F.lit(1)).alias("claims"), *[F.sum(c).cast(MONEY_SUM).alias(c) for c in money_cols])
-    key_codes = (
-        dim_payers.select(F.lit("payer").alias("dimension"), F.col("payer_key").alias("key"),
-                          F.col("payer_type").alias("code")).dropDuplicates(["key"])
-        .unionByName(dim_place.select(F.lit("place_of_service").alias("dimension"),
-                                      F.col("place_of_service_key").alias("key"),
-                                      F.col("place_of_service_code").alias("code")))
-        .unionByName(dim_providers.select(F.lit("provider").alias("dimension"), F.col("provider_key").alias("key"),
-                                          F.col("rendering_npi").alias("code")))
-    )
-    by_header = header_groups.join(key_codes, ["dimension", "key"], "left").select(
-        "dimension", "code", "claims", *money_cols)
-    # Procedures: per (claim, procedure) first so a claim counts once per code.
-    procs = F.broadcast(dim_procedures.select("procedure_code_key", "procedure_code"))
-    lines = (
-        fact_line.join(fact_header.select("claim_id"), "claim_id", "left_semi")
-        .join(procs, "procedure_code_key", "left")
-        .groupBy("claim_id", "procedure_code").agg(*[F.sum(c).alias(c) for c in money_cols])
-    )
-    by_procedure = rollup(lines, "procedure", "procedure_code")
-    # Diagnoses: each distinct known code of a claim gets the claim's sums once.
-    codes = F.broadcast(dim_diagnosis.select("diagnosis_code_key", "diagnosis_code"))
-    claim_codes = (
-        bridge.select("claim_fact_header_key", "diagnosis_code_key").distinct()
-        .join(codes, "diagnosis_code_key", "inner")
-        .select("claim_fact_header_key", "diagnosis_code")
-    )
-    by_diagnosis = rollup(h.join(claim_codes, "claim_fact_header_key", "inner"), "diagnosis", "diagnosis_code")
-    return by_header.unionByName(by_procedure).unionByName(by_diagnosis)
+    money = ["line_charge", "line_allowed", "line_paid"]
+    procedures = F.broadcast(dim_procedures.select("procedure_code", F.lit(True).alias("known")))
+    # unknown procedures are one code (which no real one equals), so a claim with several counts once
+    procedure = F.when(F.col("known"), F.col("procedure_code")).otherwise(F.lit("\u0000"))
+    by_claim = (lines.join(procedures, "procedure_code", "left").groupBy("claim_id")
+                .agg(*[F.sum(c).alias(c) for c in money], F.collect_list(procedure).alias("codes"),
+                     F.collect_list(F.struct(procedure.alias("code"), *money)).alias("lines")))
+    codes = F.broadcast(dim_diagnosis.select("diagnosis_code"))
+    known = diagnoses.join(codes, "diagnosis_code", "left_semi").groupBy("claim_id").agg(F.collect_set("diagnosis_code").alias("diagnoses"))
+    claims = (headers.select("claim_id", "payer_type", "rendering_npi", "place_of_service_code")
+              .join(by_claim, "claim_id").join(known, "claim_id", "left"))
+
+    def entry(dimension: str, code: Column, claims: Column = F.lit(1), amounts: Column | None = None) -> Column:
+        return F.struct(F.lit(dimension).alias("dimension"), code.alias("code"), claims.alias("claims"),
+                        *[(F.col(c) if amounts is None else amounts[c]).cast(MONEY_SUM).alias(c) for c in money])
+
+    entries = claims.select(F.inline(F.concat(
+        F.array(entry("payer", F.col("payer_type")), entry("provider", F.col("rendering_npi")),
+                entry("place_of_service", F.col("place_of_service_code"))),
+        F.coalesce(F.transform("diagnoses", lambda code: entry("diagnosis", code)), F.array()),
+        F.transform("lines", lambda line, at: entry(
+            "procedure", line["code"], (F.array_position("codes", line["code"]) == at + 1).cast("int"), line)))))
+    delivered = entries.groupBy("dimension", "code").agg(F.sum("claims").alias("claims"), *[F.sum(c).alias(c) for c in money])
+
+    lookups = [("payer", dim_payers, "payer_type"), ("provider", dim_providers, "rendering_npi"),
+               ("place_of_service", dim_place, "place_of_service_code"), ("procedure", dim_procedures, "procedure_code"),
+               ("diagnosis", dim_diagnosis, "diagnosis_code")]
+    valid = reduce(DataFrame.unionByName, [dim.select(F.lit(name).alias("dimension"), F.col(code).alias("code")).distinct()
+                                           for name, dim, code in lookups])
+    return (delivered.join(valid.withColumn("valid", F.lit(True)), ["dimension", "code"], "left")
+            .groupBy("dimension", F.when(F.col("valid"), F.col("code")).alias("code"))
+            .agg(F.sum("claims").alias("claims"), *[F.sum(c).cast(MONEY_SUM).alias(c) for c in money]))
 
 
 def diagnosis_spend_rows(
@@ -334,19 +321,23 @@ def diagnosis_spend_groups(
 
 
 def top_providers_by_spend(
-    bridge: DataFrame, fact_header: DataFrame, fact_line: DataFrame, dim_providers: DataFrame, k: int = 5
+    bridge: DataFrame, headers: DataFrame, fact_line: DataFrame, dim_providers: DataFrame, k: int = 5
 ) -> DataFrame:
-    """Providers ranked by line charge over the diagnosis-by-line rows."""
+    """Providers ranked by line charge over the diagnosis-by-line rows.
+
+    Claims are summed per delivered provider number before these are looked up,
+    so a provider with very many claims meets no join.
+    """
     per_claim = _bridge_counts(bridge, False, by_code=False).join(
         _line_sums(fact_line, by_procedure=False), "claim_fact_header_key", "inner")
-    known = dim_providers.select("provider_key")
-    header = fact_header.select("claim_fact_header_key", "provider_key").join(known, "provider_key", "left_semi")
-    grouped = per_claim.join(header, "claim_fact_header_key", "inner").groupBy("provider_key").agg(
+    header = headers.select(hash_key("claim_id").alias("claim_fact_header_key"), "rendering_npi")
+    grouped = per_claim.join(header, "claim_fact_header_key", "inner").groupBy("rendering_npi").agg(
         F.sum(F.col("bridge_rows") * F.col("lines")).cast("bigint").alias("total_rows"),
         F.count(F.lit(1)).alias("claims"),
         F.sum(F.col("charge") * F.col("bridge_rows")).cast(MONEY_SUM).alias("line_charge"),
     )
-    ranked = _average(_rank(grouped, "provider_key", "line_charge", k))
+    known = grouped.join(dim_providers.select("rendering_npi", "provider_key"), "rendering_npi")
+    ranked = _average(_rank(known, "provider_key", "line_charge", k))
     return ranked.select(F.lit(TITLE_DIAGNOSES).alias("Title"), "provider_key", "total_rows", "claims",
                          "line_charge", "Average_line_charge")
 

@@ -138,7 +138,7 @@ def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claims_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
-    return reports.claims_by_dimension(wh.fact_claim_header, wh.fact_claim_line, wh.bridge_claim_diagnosis,
+    return reports.claims_by_dimension(wh.headers, wh.line_measures, wh.diagnoses,
                                        wh.dim_payers, wh.dim_providers, wh.dim_place_of_service,
                                        wh.dim_procedure_codes, wh.dim_diagnosis_codes)
 
@@ -151,7 +151,7 @@ def diagnosis_spend_rows(spark: SparkSession, data_dir: str, primary_only: bool
 
 def top_providers_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
-    return reports.top_providers_by_spend(wh.bridge_claim_diagnosis, wh.fact_claim_header,
+    return reports.top_providers_by_spend(wh.bridge_claim_diagnosis, wh.headers,
                                           wh.lines_by_claim_key, wh.dim_providers)
 
 
@@ -365,9 +365,7 @@ def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
-    # orphan lines are those whose claim id has no header; the header keys hold the same claim ids
-    return quality.reconcile_financials(wh.current_lines, wh.fact_claim_line, wh.header_keys,
-                                        wh.mart_payer_month)
+    return quality.reconcile_financials(wh.current_lines, wh.fact_claim_line, wh.mart_payer_month)
 
 
 # ------------------------------------------------------- storage and layers

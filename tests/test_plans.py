@@ -39,3 +39,16 @@ def test_scan_reads_only_needed_columns(spark, sf001, capsys):
 def test_batch_filter_reaches_the_scan(spark, sf001, capsys):
     plan = _plan(jobs.select_batch(spark, sf001, batch="claims_lines_20230409.csv"), capsys)
     assert "PushedFilters: [IsNotNull(source_file), EqualTo(source_file,claims_lines_20230409.csv)]" in plan
+
+
+def test_breakdowns_read_each_delivery_table_once(spark, sf001, capsys):
+    plan = _plan(jobs.claims_by_dimension(spark, sf001), capsys)
+    for table in ("claim_lines", "claim_headers", "claim_diagnoses"):
+        assert len([line for line in plan.splitlines() if line.startswith("Location") and f"/{table}.parquet" in line]) == 1
+
+
+def test_a_provider_with_most_claims_is_summed_before_the_lookup(spark, sf001, capsys):
+    plan = _plan(jobs.top_providers_by_spend(spark, sf001), capsys)
+    tree = plan[:plan.index("(1) ")]
+    lookup = next(i for i, line in enumerate(tree.splitlines()) if "Join" in line)
+    assert "HashAggregate" in tree.splitlines()[lookup + 1] or "HashAggregate" in "".join(tree.splitlines()[lookup + 1:lookup + 4])
