@@ -1,12 +1,16 @@
 """Judge web addresses by explicit rules and, where none fits, by the words in them.
 
 Host names run words together (``cheappillsonline``).  A unigram model finds
-their most likely split (Viterbi), with word frequencies counted over the text
-and addresses of all pages.  A multinomial naive Bayes model then scores the
-words of host and path.  It learns from the addresses themselves: those that
-name one of a few unwanted topics outright are the examples to block, all
-others the examples to allow, so words that keep company with such topics
-count against an address even if it names none of them.
+their most likely split (Viterbi), with word frequencies counted over the texts
+of all pages.  A multinomial naive Bayes model then scores the words of host and
+path.  It learns from the addresses themselves: those that name one of a few
+unwanted topics outright are the examples to block, all others the examples to
+allow, so words that keep company with such topics count against an address even
+if it names none of them.
+
+Both models are Spark tables that hold every counted word.  The pieces of each
+distinct name are joined to the words, and the words of each address to their
+weights, so nothing that grows with the pages is collected or broadcast.
 """
 
 from __future__ import annotations
@@ -14,14 +18,15 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimforge.llm.common import stored
+
 #: Topics that mark an address as unwanted when they stand in its host as words.
 UNWANTED_TOPICS = (
     "adult", "ads", "bet", "bets", "betting", "casino", "escort", "gambling", "jackpot", "malware", "phishing",
@@ -34,8 +39,8 @@ HOST_WORDS = (
     "play", "school", "shop", "site", "sport", "star", "store", "tech", "top", "track", "travel", "video", "web", "win",
     "work", "world",
 )
-#: A word enters the split model if it makes up this share of all words, so the model never has over 1/share words.
-LEAST_SHARE = 1e-5
+#: A word counts for the split model if the pages' texts hold it so many times.
+LEAST_TIMES = 2
 #: Weight of a listed word, as a share of all words.
 LISTED_SHARE = 1e-4
 
@@ -78,129 +83,72 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 
 def count_words(pages: DataFrame) -> DataFrame:
-    """How often each word (a-z) occurs in the pages' texts and addresses: ``word``, ``n``."""
+    """How often each word (a-z) occurs in the pages' texts: ``word``, ``n``."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words: Counter = Counter()
             for html in batch["html"]:
                 words.update(_WORD.findall(_TAG.sub(" ", html.as_py() or "").lower()))
-            for url in batch["url"]:
-                words.update(_WORD.findall((url.as_py() or "").partition("://")[2].lower()))
             kept = {w: n for w, n in words.items() if len(w) <= _LONGEST}
             yield pa.RecordBatch.from_pydict({"word": list(kept), "n": list(kept.values())},
                                              schema=pa.schema([("word", pa.string()), ("n", pa.int64())]))
 
-    counted = pages.select("url", "html").mapInArrow(count, "word string, n long")
+    counted = pages.select("html").mapInArrow(count, "word string, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-class Splitter:
-    """Most likely split of a name into words, under independent word frequencies."""
-
-    def __init__(self, counts: dict[str, int], listed: Iterable[str] = ()):
-        total = max(sum(counts.values()), 1)
-        share = {w: n / total for w, n in counts.items()}
-        for word in listed:
-            share[word] = max(share.get(word, 0.0), LISTED_SHARE)
-        self.cost = {w: -math.log(s) for w, s in share.items() if s > 0}
-        # an unknown piece costs more for each letter, so a known split wins where there is one
-        self.unknown = -math.log(1 / (total + 1)) if total > 1 else 10.0
-        self._remember()
-
-    def _remember(self) -> None:
-        self.split = lru_cache(maxsize=50_000)(self._split)
-
-    def __getstate__(self) -> tuple[dict[str, float], float]:
-        return self.cost, self.unknown
-
-    def __setstate__(self, state: tuple[dict[str, float], float]) -> None:
-        self.cost, self.unknown = state
-        self._remember()
-
-    def _split(self, name: str) -> tuple[str, ...]:
-        best: list[tuple[float, int]] = [(0.0, 0)]
-        for end in range(1, len(name) + 1):
-            best.append(min(
-                (best[start][0] + self.cost.get(name[start:end], self.unknown + 3.0 * (end - start)), start)
-                for start in range(max(0, end - _LONGEST), end)))
-        out, end = [], len(name)
-        while end:
-            start = best[end][1]
-            out.append(name[start:end])
-            end = start
-        return tuple(reversed(out))
-
-
-def address_words(splitter: Splitter, host: str, path: str) -> tuple[list[str], list[str]]:
-    """Words of the host (without its last label) and of the path."""
-    labels = host.rpartition(".")[0] or host
-    in_host = [w for part in _WORD.findall(labels) for w in splitter.split(part)]
-    return in_host, [w for part in _WORD.findall(path.lower()) for w in splitter.split(part)]
-
-
-@dataclass
-class NaiveBayes:
-    """Log odds of block against allow: a prior and one term for each word."""
-
-    prior: float
-    weight: dict[str, float]
-    unseen: float
-
-    @classmethod
-    def fit(cls, counts: dict[str, tuple[int, int]], addresses: tuple[int, int]) -> "NaiveBayes":
-        """``counts``: word -> its number in addresses to block and to allow; ``addresses``: their numbers."""
-        block = sum(b for b, _ in counts.values()) + len(counts) + 1
-        allow = sum(a for _, a in counts.values()) + len(counts) + 1
-        base = math.log(allow / block)
-        return cls(math.log((addresses[0] + 1) / (addresses[1] + 1)),
-                   {w: math.log((b + 1) / (a + 1)) + base for w, (b, a) in counts.items()}, 0.0)
-
-    def score(self, words: Iterable[str]) -> float:
-        return self.prior + sum(self.weight.get(w, self.unseen) for w in words)
-
-
-def _addresses(pages: DataFrame) -> DataFrame:
-    host, path = split_url(F.col("url"))
-    return pages.select(host.alias("host"), path.alias("path"))
+def best_split(name: str, counts: Mapping[str, int], total: int, listed: Collection[str] = ()) -> list[str]:
+    """Most likely split of a name into words, under independent frequencies of ``counts`` in ``total`` words."""
+    # an unknown piece costs more for each letter, so a known split wins where there is one
+    unknown = math.log(total + 1) if total > 1 else 10.0
+    cost = {w: -math.log(n / max(total, 1)) for w, n in counts.items()}
+    cost |= {w: min(cost.get(w, math.inf), -math.log(LISTED_SHARE)) for w in listed}
+    best = [(0.0, 0)]
+    for end in range(1, len(name) + 1):
+        best.append(min([(best[start][0] + cost.get(name[start:end], unknown + 3.0 * (end - start)), start)
+                         for start in range(max(0, end - _LONGEST), end)]))
+    out, end = [], len(name)
+    while end:
+        out.append(name[best[end][1]:end])
+        end = best[end][1]
+    return out[::-1]
+
+
+def split_names(names: DataFrame, words: DataFrame, listed: Iterable[str]) -> DataFrame:
+    """Every distinct name in ``names(name)`` with its most likely words, given ``words(word, n)``."""
+    total, known = words.agg(F.sum("n")).first()[0] or 0, frozenset(listed)
+    names = stored(names.distinct().select("name", F.monotonically_increasing_id().alias("id")))
+
+    def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, number in zip(batch["name"].to_pylist(), batch["id"].to_pylist(), strict=True):
+                for first in range(0, len(name), 1000):
+                    found = list({name[a:b] for a in range(first, min(first + 1000, len(name)))
+                                  for b in range(a + 1, min(a + _LONGEST, len(name)) + 1)})
+                    yield pa.RecordBatch.from_pydict({"id": [number] * len(found), "word": found})
 
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = [best_split(name, {w["word"]: w["n"] for w in found or ()}, total, known)
+                   for name, found in zip(batch["name"].to_pylist(), batch["found"].to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch["name"], pa.array(out, pa.list_(pa.string()))], names=["name", "words"])
 
-def fit(pages: DataFrame, topics: Sequence[str] = UNWANTED_TOPICS) -> tuple[Splitter, NaiveBayes]:
-    """Word split model and naive Bayes model of the addresses and texts in ``pages(url, html)``.
+    found = (names.mapInArrow(pieces, "id long, word string").join(words, "word")
+             .groupBy("id").agg(F.collect_list(F.struct("word", "n")).alias("found")))
+    return names.join(found, "id", "left").select("name", "found").mapInArrow(split, "name string, words array<string>")
 
-    Only words above ``LEAST_SHARE`` of all words come to the driver, at most
-    ``1 / LEAST_SHARE`` of them for either model.
-    """
-    counted = count_words(pages).cache()
-    total = counted.agg(F.sum("n")).first()[0] or 0
-    common = counted.where(F.col("n") >= max(2.0, total * LEAST_SHARE)).collect()
-    counted.unpersist()
-    splitter = Splitter({r["word"]: r["n"] for r in common}, (*HOST_WORDS, *topics))
-    unwanted = frozenset(topics)
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-        for batch in batches:
-            for host, path in zip(batch["host"].to_pylist(), batch["path"].to_pylist(), strict=True):
-                in_host, in_path = address_words(splitter, host, path)
-                block = not unwanted.isdisjoint(in_host)
-                seen[None, block] += 1
-                seen.update((w, block) for w in (*in_host, *in_path))
-        yield pa.RecordBatch.from_pydict(
-            {"word": [w for w, _ in seen], "block": [b for _, b in seen], "n": list(seen.values())},
-            schema=pa.schema([("word", pa.string()), ("block", pa.bool_()), ("n", pa.int64())]))
-
-    table = (_addresses(pages).mapInArrow(count, "word string, block boolean, n long").groupBy("word")
-             .agg(F.sum(F.when(F.col("block"), F.col("n")).otherwise(0)).alias("block"),
-                  F.sum(F.when(F.col("block"), 0).otherwise(F.col("n"))).alias("allow"))).cache()
-    number = table.where("word is null").first()
-    words = table.where("word is not null")
-    total = words.agg(F.sum(F.col("block") + F.col("allow"))).first()[0] or 0
-    rows = words.where(F.col("block") + F.col("allow") >= total * LEAST_SHARE).collect()
-    table.unpersist()
-    model = NaiveBayes.fit({r["word"]: (r["block"], r["allow"]) for r in rows},
-                           (number["block"], number["allow"]) if number else (0, 0))
-    return splitter, model
+def word_weights(examples: DataFrame) -> tuple[DataFrame, float]:
+    """Naive Bayes model of ``examples(words, block)``: ``word``, ``weight`` (its log odds of block), and the log odds of any address."""
+    number = examples.agg(F.sum(F.col("block").cast("long")).alias("block"), F.count(F.lit(1)).alias("all")).first()
+    block = F.col("block").cast("long")
+    counts = stored(examples.select(F.explode("words").alias("word"), "block").groupBy("word")
+                    .agg(F.sum(block).alias("block"), F.sum(1 - block).alias("allow")))
+    total = counts.agg(F.sum("block").alias("block"), F.sum("allow").alias("allow"), F.count(F.lit(1)).alias("words")).first()
+    base = math.log(((total["allow"] or 0) + total["words"] + 1) / ((total["block"] or 0) + total["words"] + 1))
+    prior = math.log(((number["block"] or 0) + 1) / (number["all"] - (number["block"] or 0) + 1))
+    return counts.select("word", (F.log((F.col("block") + 1) / (F.col("allow") + 1)) + base).alias("weight")), prior
 
 
 def judge(pages: DataFrame, rules: Sequence[Rule], topics: Sequence[str] = UNWANTED_TOPICS) -> DataFrame:
@@ -213,26 +161,29 @@ def judge(pages: DataFrame, rules: Sequence[Rule], topics: Sequence[str] = UNWAN
     Repeated rows are judged alike, each in its own row; an empty table gives
     an empty result; other columns are ignored.
     """
-    splitter, model = fit(pages, topics)
-    spark = pages.sparkSession
-    shared = spark.sparkContext.broadcast((splitter, model))
     host, path = split_url(F.col("url"))
-    schema = "page_id long, host string, path string, block_score double, host_words array<string>"
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, bayes = shared.value
-        for batch in batches:
-            scores, words = [], []
-            for h, p in zip(batch["host"].to_pylist(), batch["path"].to_pylist(), strict=True):
-                in_host, in_path = address_words(own, h, p)
-                scores.append(bayes.score((*in_host, *in_path)) if in_host or in_path else None)
-                words.append(in_host)
-            yield pa.RecordBatch.from_arrays(
-                [batch["page_id"], batch["host"], batch["path"], pa.array(scores, pa.float64()),
-                 pa.array(words, pa.list_(pa.string()))],
-                names=["page_id", "host", "path", "block_score", "host_words"])
-
-    scored = pages.select(F.col("page_id").cast("long"), host.alias("host"), path.alias("path")).mapInArrow(score, schema)
+    addresses = stored(pages.select(F.monotonically_increasing_id().alias("row"), F.col("page_id").cast("long").alias("page_id"),
+                                    host.alias("host"), path.alias("path")))
+
+    def names(text: Column) -> Column:
+        return F.regexp_extract_all(F.lower(text), F.lit("[a-z]+"), F.lit(0))
+
+    # the last label of a host is no word; a host of one label is
+    in_host = names(F.regexp_replace("host", r"(?s)(.)\.[^.]*$", "$1"))
+    parts = addresses.select("row", F.size(in_host).alias("n_host"), F.posexplode(F.concat(in_host, names(F.col("path")))).alias("place", "name"))
+    words = stored(count_words(pages).where(F.col("n") >= LEAST_TIMES))
+    split = stored(split_names(parts.select("name"), words, (*HOST_WORDS, *topics)))
+    by_row = parts.join(split, "name").groupBy("row").agg(
+        F.sort_array(F.collect_list(F.struct("place", (F.col("place") < F.col("n_host")).alias("in_host"), "words"))).alias("parts"))
+    described = stored(by_row.select(
+        "row", F.flatten(F.col("parts.words")).alias("words"),
+        F.flatten(F.transform(F.filter("parts", lambda p: p["in_host"]), lambda p: p["words"])).alias("host_words")))
+    examples = described.select("words", F.arrays_overlap("host_words", F.array(*map(F.lit, topics))).alias("block"))
+    weights, prior = word_weights(examples)
+    scores = (described.select("row", F.explode("words").alias("word")).join(weights, "word")
+              .groupBy("row").agg((F.sum("weight") + prior).alias("block_score")))
+    scored = (addresses.join(described.select("row", "host_words"), "row", "left").join(scores, "row", "left")
+              .withColumn("host_words", F.coalesce("host_words", F.array().cast("array<string>"))))
     fitting = matching_rule(F.col("host"), F.col("path"), rules)
     by_words = F.when(F.col("block_score") > 0, F.lit("block")).otherwise(F.lit("allow"))
     return (scored.withColumn("fitting", fitting)
