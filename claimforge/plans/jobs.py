@@ -57,8 +57,10 @@ def silver_pharmacy_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw claim headers lacking a claim or member id."""
-    return cleaning.quarantine_missing_keys(_wh(spark, data_dir).raw("claim_headers"))
+    """Raw claim headers lacking a claim or member id, as they stand in the rejects table of a fresh store."""
+    store, rows = _store(spark), cleaning.quarantine_missing_keys(_wh(spark, data_dir).raw("claim_headers"))
+    store.append_batch(rows, "silver", "claims_rejects", "silver-1-headers")
+    return store.read("silver", "claims_rejects").select(*rows.columns)
 
 
 # --------------------------------------------------------------------- gold
@@ -345,15 +347,27 @@ def repair_unmatched_codes(spark: SparkSession, data_dir: str) -> DataFrame:
                                           wh.dim_revenue_codes, wh.dim_providers)
 
 
+def _stored_issues(spark: SparkSession, issues: DataFrame) -> DataFrame:
+    """Findings as they stand in the issue log of a fresh store."""
+    store, ctx = _store(spark), RunContext("gold-1", _LOAD_TIME)
+    store.append_batch(audit.dq_issue_rows(issues, ctx), "gold", "dq_issues", ctx.run_id)
+    return store.read("gold", "dq_issues").select(*issues.columns)
+
+
 def dq_duplicate_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys that occur more than once, recorded in the issue log."""
     wh = _wh(spark, data_dir)
-    return quality.duplicate_grain_issues(wh.raw("claim_headers"), wh.clean_lines)
+    return _stored_issues(spark, quality.duplicate_grain_issues(wh.raw("claim_headers"), wh.clean_lines))
 
 
 def dq_unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = _wh(spark, data_dir)
-    return quality.unknown_codes(wh.fact_claim_header, wh.headers, wh.fact_claim_line, wh.current_lines,
-                                 wh.diagnoses, wh.dim_diagnosis_codes)
+    """Failed lookups per column, those with failures also recorded in the issue log."""
+    wh, store = _wh(spark, data_dir), _store(spark)
+    store.overwrite(quality.unknown_codes(wh.fact_claim_header, wh.headers, wh.fact_claim_line, wh.current_lines,
+                                          wh.diagnoses, wh.dim_diagnosis_codes), "gold", "unknown_codes")
+    unknown = store.read("gold", "unknown_codes")
+    _stored_issues(spark, quality.unknown_code_issues(unknown))
+    return unknown
 
 
 def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
