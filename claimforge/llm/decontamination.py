@@ -7,6 +7,9 @@ windows twice as long as the class's largest item with a step of half a
 window, so any occurrence lies in one window and makes up much of it.  Windows
 that share a MinHash value with an item are candidates; the share of the
 item's shingles that the whole document holds then decides exactly.
+
+Items of fewer words than a shingle have no part to compare.  They are looked
+up as whole word sequences.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from claimforge.llm import text_arrays
 
 #: Shingles of five words; an item is found if a document holds this percentage of its shingles.
 SHINGLE, PERCENT = 5, 80
+#: Shorter items than this are phrases of any text, and only found in texts of just these words.
+LEAST_WORDS = 3
 #: MinHash values of each item.  An item that makes up a fifth of a window is missed with chance 0.8**48, about 2e-5.
 HASHES = 48
 #: Items compared with all documents in one pass, which bounds what every task holds.
@@ -43,13 +48,18 @@ class SizeClass:
 
 @dataclass
 class Items:
-    """A block of items: ids, shingles with each item's bounds, size classes, and all shingles in order."""
+    """A block of items: ids, shingles with each item's bounds, size classes, and all shingles in order.
+
+    ``short`` holds items of ``LEAST_WORDS`` words or more without a full
+    shingle: for each number of words, their hashes in order, and their places in ``ids``.
+    """
 
     ids: list
     shingles: np.ndarray
     bounds: np.ndarray
     classes: list[SizeClass]
     known: np.ndarray
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def _permuted(values: np.ndarray, k: int) -> np.ndarray:
@@ -62,8 +72,15 @@ def _permuted(values: np.ndarray, k: int) -> np.ndarray:
 def index_items(ids: list, texts: list[str | None]) -> Items:
     """Shingles and MinHash values of items; those without words are left out."""
     shingles, bounds, kept = [], [0], []
+    whole: dict[int, list[tuple[int, int]]] = {}
     for part in text_arrays.slices(pa.array(texts, pa.string())):
-        values, cuts = text_arrays.distinct_per_text(*text_arrays.shingles(text_arrays.words(part), SHINGLE))
+        found = text_arrays.words(part)
+        values, cuts = text_arrays.distinct_per_text(*text_arrays.shingles(found, SHINGLE))
+        n_words = np.diff(found.bounds)
+        for size in range(LEAST_WORDS, SHINGLE):
+            runs, first = text_arrays.shingles(found, size)
+            own = np.flatnonzero(n_words == size)
+            whole.setdefault(size, []).extend(zip(runs[first[own]].tolist(), (len(kept) + np.cumsum(n_words > 0)[own] - 1).tolist(), strict=True))
         for k in np.flatnonzero(np.diff(cuts)).tolist():
             kept.append(ids[part.first + k])
             shingles.append(values[cuts[k]:cuts[k + 1]])
@@ -80,7 +97,21 @@ def index_items(ids: list, texts: list[str | None]) -> Items:
         item = np.tile(members, HASHES)
         order = np.argsort(value, kind="stable")
         classes.append(SizeClass(2**p, value[order], item[order]))
-    return Items(kept, joined, cuts, classes, np.unique(joined))
+    short = {size: (np.array([h for h, _ in sorted(own)], _U64), np.array([i for _, i in sorted(own)])) for size, own in whole.items() if own}
+    return Items(kept, joined, cuts, classes, np.unique(joined), short)
+
+
+def _short_items(found: text_arrays.Words, items: Items) -> set[tuple[int, int]]:
+    """(text, item) pairs of texts that hold all words of a short item in a row."""
+    out: set[tuple[int, int]] = set()
+    for size, (hashes, item) in items.short.items():
+        runs, bounds = text_arrays.shingles(found, size)
+        first = np.searchsorted(hashes, runs)
+        at = np.flatnonzero(hashes[np.minimum(first, len(hashes) - 1)] == runs)
+        last = np.searchsorted(hashes, runs[at], "right")
+        text = np.searchsorted(bounds, at, "right") - 1
+        out.update((t, int(item[i])) for t, a, b in zip(text.tolist(), first[at].tolist(), last.tolist(), strict=True) for i in range(a, b))
+    return out
 
 
 def _touched(shingles: np.ndarray, bounds: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -124,7 +155,8 @@ def leaks(documents: DataFrame, items: DataFrame, percent: int = PERCENT) -> Dat
 
     Returns doc_id, item_id and containment (share of the item's five-word
     shingles found in the document, at least ``percent``).  An item of fewer
-    words counts as one shingle, its whole sequence, and is found in a text of
+    words counts as one shingle, its whole sequence, and is found wherever its
+    words stand in a row; one of under ``LEAST_WORDS`` words only in a text of
     just these words.  Null and empty texts contain nothing and are contained
     in nothing; repeated rows give repeated results; other columns are ignored.
     Items are taken in blocks of ``BLOCK_ITEMS``, each compared with all documents.
@@ -148,13 +180,15 @@ def _search(index, kind: pa.DataType, percent: int):
         items: Items = index.value
         for batch in batches:
             for part in text_arrays.slices(batch["text"]):
-                rows, shingles, bounds = _touched(*text_arrays.shingles(text_arrays.words(part), SHINGLE), items.known)
+                words = text_arrays.words(part)
+                rows, shingles, bounds = _touched(*text_arrays.shingles(words, SHINGLE), items.known)
                 pairs = set().union(*(_candidates(shingles, bounds, c) for c in items.classes))
-                out = []
+                whole = _short_items(words, items)
+                out = [(text, item, 1.0) for text, item in sorted(whole)]
                 for text, item in sorted(pairs):
                     wanted = items.shingles[items.bounds[item]:items.bounds[item + 1]]
                     held = int(np.isin(wanted, shingles[bounds[text]:bounds[text + 1]]).sum())
-                    if 100 * held >= percent * len(wanted):
+                    if 100 * held >= percent * len(wanted) and (int(rows[text]), item) not in whole:
                         out.append((int(rows[text]), item, held / len(wanted)))
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].take(pa.array([part.first + t for t, _, _ in out], pa.int64())),

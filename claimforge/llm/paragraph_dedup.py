@@ -2,9 +2,11 @@
 
 Texts are read as small paragraphs: sentences, which also end with a line, so
 a passage pasted into the middle of other text still has whole paragraphs of
-its own.  Equal paragraphs are counted as one first.  MinHash bands then tell
-which may have a similar one.  An exact similarity join of these links all
-similar pairs and joins them to clusters, of which the first occurrence stays.
+its own.  Equal paragraphs are counted as one first.  A few MinHash values then
+tell which paragraphs can have a similar one at all.  These are dealt into
+bands of several values each, tuned for high recall; paragraphs that collide in
+a band are compared exactly, and linked ones form clusters, of which the first
+occurrence stays.
 
 Passages of short sentences, or cut from the middle of long ones, hold no such
 paragraph.  Stretches of a fixed number of words, at places that only their
@@ -26,8 +28,10 @@ from claimforge.llm.common import stored
 
 #: Shingles of five words and the similarity from which paragraphs belong together.
 SHINGLE, PERCENT = 5, 80
-#: Share of such pairs that the bands must bring together.
-RECALL = 0.99
+#: Share of such pairs that the first few values must find, and that the bands must then bring together.
+FIRST_RECALL, RECALL = 0.99, 0.999
+#: MinHash values in a band, and in all bands together, at most.
+BAND_ROWS, BAND_VALUES = 3, 48
 #: Words of a paragraph that is compared, and of a repeated passage that is reported; shorter ones are common phrases.
 LEAST_PARAGRAPH, LEAST_PASSAGE = 8, 25
 #: Words of a passage whose exact repeats are found wherever it begins and ends.
@@ -40,7 +44,7 @@ _STOPS = np.zeros(256, bool)
 _STOPS[list(b".!?")] = True
 
 
-def tune_bands(similarity: float, recall: float, most_rows: int = 4, most_values: int = 4) -> tuple[int, int]:
+def tune_bands(similarity: float, recall: float, most_rows: int = BAND_ROWS, most_values: int = BAND_VALUES) -> tuple[int, int]:
     """Bands and rows with the fewest false collisions that reach ``recall``, within ``most_values`` MinHash values."""
     fitting = [(rows, bands) for rows in range(1, most_rows + 1) for bands in range(1, most_values // rows + 1)
                if 1 - (1 - similarity**rows) ** bands >= recall]
@@ -48,6 +52,34 @@ def tune_bands(similarity: float, recall: float, most_rows: int = 4, most_values
     return bands, rows
 
 
+def _least_per_text(shingles: np.ndarray, starts: np.ndarray, seed: int) -> np.ndarray:
+    """The MinHash value of each text under one hash function; text i's shingles begin at ``starts[i]``."""
+    return np.minimum.reduceat(text_arrays.mix(shingles ^ text_arrays.mix(np.array([seed], _U64))), starts)
+
+
+def band_lists(texts: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
+    """A list for each value of each band, of the texts that collide there."""
+    bands, rows = tune_bands(percent / 100, RECALL)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, shingles, bounds in set_join.sets_of(batch["text"], size):
+                filled = np.flatnonzero(np.diff(bounds))
+                if not len(filled):
+                    continue
+                token = []
+                for band in range(bands):
+                    value = np.full(len(filled), band, _U64)
+                    for row in range(rows):
+                        value = text_arrays.mix(value + _least_per_text(shingles, bounds[:-1][filled], band * rows + row + 1))
+                    token.append(value)
+                yield set_join.deal(
+                    np.concatenate(token), np.tile(set_join.set_ids(shingles, bounds)[filled], bands),
+                    np.tile(np.diff(bounds)[filled].astype(np.int32), bands), np.zeros(bands * len(filled), np.int32), buckets)
+
+    return texts.select("text").mapInArrow(run, set_join.LISTED)
+
+
 def _paragraphs(part: text_arrays.Texts) -> tuple[text_arrays.Words, np.ndarray]:
     """Words of a slice, bounded by paragraphs, and the text each paragraph is in."""
     found = text_arrays.words(part)
@@ -94,9 +126,9 @@ def _stretches(found: text_arrays.Words) -> tuple[np.ndarray, np.ndarray]:
 def paragraphs(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Paragraphs of ``LEAST_PARAGRAPH`` words or more, and stretches of longer passages.
 
-    Returns doc_id, first and last word, hash of the words, and band values, of which stretches have none.
+    Returns doc_id, first and last word, hash of the words, and the first MinHash values, of which stretches have none.
     """
-    bands, rows = tune_bands(percent / 100, RECALL)
+    values, _ = tune_bands(percent / 100, FIRST_RECALL, most_rows=1)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,14 +138,7 @@ def paragraphs(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
                 low = np.zeros((len(at), 0), _U64)
                 if len(at):
                     shingles, bounds = text_arrays.shingles(found, SHINGLE)
-                    least = []
-                    for band in range(bands):
-                        value = np.zeros(len(at), _U64)
-                        for row in range(rows):
-                            seed = _U64(band * rows + row + 1)
-                            value = text_arrays.mix(value + np.minimum.reduceat(text_arrays.mix(shingles ^ text_arrays.mix(np.array([seed]))), bounds[:-1])[at])
-                        least.append(value ^ _U64(band))
-                    low = np.stack(least, axis=1)
+                    low = np.stack([text_arrays.mix(_least_per_text(shingles, bounds[:-1], k + 1)[at]) ^ _U64(k) for k in range(values)], axis=1)
                 word = found.bounds[:-1][at] if len(at) else at
                 last = found.bounds[1:][at] if len(at) else at
                 whole = text_arrays.words(part)
@@ -123,7 +148,7 @@ def paragraphs(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
                     [batch["doc_id"].take(pa.array(part.first + owner[at], pa.int64())), pa.array(word - texts, pa.int64()),
                      pa.array(last - texts, pa.int64()), pa.array(hashes, pa.int64()),
                      pa.array(list(low.view(np.int64)), pa.list_(pa.int64()))],
-                    names=["doc_id", "start", "end", "paragraph", "bands"])
+                    names=["doc_id", "start", "end", "paragraph", "least"])
                 first, hashes = _stretches(whole)
                 owner = np.searchsorted(whole.bounds, first, "right") - 1
                 first = first - whole.bounds[owner]
@@ -131,10 +156,10 @@ def paragraphs(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
                     [batch["doc_id"].take(pa.array(part.first + owner, pa.int64())), pa.array(first, pa.int64()),
                      pa.array(first + LEAST_PASSAGE, pa.int64()), pa.array(hashes.view(np.int64)),
                      pa.nulls(len(first), pa.list_(pa.int64()))],
-                    names=["doc_id", "start", "end", "paragraph", "bands"])
+                    names=["doc_id", "start", "end", "paragraph", "least"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, start long, end long, paragraph long, bands array<long>")
+        run, "doc_id long, start long, end long, paragraph long, least array<long>")
 
 
 def _texts_of(documents: DataFrame, places: DataFrame) -> DataFrame:
@@ -178,15 +203,14 @@ def repeated_passages(documents: DataFrame, percent: int = PERCENT) -> DataFrame
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
     found = stored(paragraphs(documents, percent))
     distinct = stored(found.groupBy("paragraph").agg(
-        F.min(F.struct("doc_id", "start", "end")).alias("first"), F.count(F.lit(1)).alias("n"), F.min("bands").alias("bands"))
+        F.min(F.struct("doc_id", "start", "end")).alias("first"), F.count(F.lit(1)).alias("n"), F.min("least").alias("least"))
         # a stretch that occurs once repeats nothing
-        .where("n > 1 or bands is not null"))
-    in_band = distinct.select("paragraph", F.explode("bands").alias("band"))
-    shared = in_band.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    met = in_band.join(shared, "band").select("paragraph").distinct()
+        .where("n > 1 or least is not null"))
+    valued = distinct.select("paragraph", F.explode("least").alias("value"))
+    shared = valued.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("value")
+    met = valued.join(shared, "value").select("paragraph").distinct()
     places = met.join(distinct, "paragraph").select("first.*", "paragraph")
-    # a band only tells which paragraphs may have a partner; all of these are then compared by what they share
-    groups = set_join.similar_groups(stored(_texts_of(documents, places)), SHINGLE, percent)
+    groups = set_join.similar_groups(stored(_texts_of(documents, places)), SHINGLE, percent, band_lists)
     components = groups.select(F.col("doc_id").alias("paragraph"), F.col("component_id").alias("component"))
     clusters = (distinct.join(components, "paragraph", "left")
                 .select("paragraph", "n", "first", F.coalesce("component", "paragraph").alias("cluster_id")))

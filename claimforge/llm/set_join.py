@@ -34,13 +34,13 @@ _U64 = np.uint64
 _LOW = _U64(0xFFFFFFFF)
 
 
-def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def sets_of(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For slices of the column: first row, distinct n-grams of all rows, and each row's bounds in them."""
     for part in text_arrays.slices(column):
         yield part.first, *text_arrays.distinct_per_text(*text_arrays.shingles(text_arrays.words(part), size))
 
 
-def _set_ids(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def set_ids(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """One number for each set, whatever the order of its values; equal sets have equal numbers."""
     total = np.concatenate([np.zeros(1, _U64), np.cumsum(text_arrays.mix(values))])
     return text_arrays.mix((total[bounds[1:]] - total[bounds[:-1]]) + np.diff(bounds).astype(_U64)).view(np.int64)
@@ -61,11 +61,11 @@ def describe(documents: DataFrame, size: int) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, values, bounds in _sets(batch["text"], size):
+            for first, values, bounds in sets_of(batch["text"], size):
                 n = np.diff(bounds)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"][first:first + len(n)], batch["text_hash"][first:first + len(n)],
-                     pa.array(n, pa.int64()), pa.array(_set_ids(values, bounds))],
+                     pa.array(n, pa.int64()), pa.array(set_ids(values, bounds))],
                     names=["doc_id", "text_hash", "n_shingles", "set_id"])
 
     return documents.select("doc_id", "text_hash", "text").mapInArrow(
@@ -77,7 +77,7 @@ def frequent_shingles(documents: DataFrame, size: int, buckets: int) -> tuple[np
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [values for _, values, _ in _sets(batch["text"], size)]
+            found = [values for _, values, _ in sets_of(batch["text"], size)]
             values = np.concatenate(found) if found else np.zeros(0, _U64)
             bucket = (values >> _U64(32)) % _U64(buckets)
             order = np.lexsort((values & _LOW, bucket))
@@ -105,15 +105,32 @@ def frequent_shingles(documents: DataFrame, size: int, buckets: int) -> tuple[np
     return number[order], np.log2(np.maximum(n[order], 1)).astype(np.int8)
 
 
-def _prefixes(documents: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
-    """The prefix of each set, dealt into buckets by n-gram: packed n-grams, set ids, sizes and positions."""
+#: What ``deal`` makes: one row per bucket, with the packed numbers of all places in lists that fall into it.
+LISTED = "bucket int, token binary, set_id binary, n binary, position binary"
+
+
+def deal(token: np.ndarray, ids: np.ndarray, n: np.ndarray, position: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Places in lists, dealt into buckets by the list's ``token``: set id, size, and how many n-grams the list rules out."""
+    bucket = token.astype(_U64) % _U64(buckets)
+    order = np.lexsort((token, bucket))
+    packed = [c[order] for c in (token, ids, n, position)]
+    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=_U64))
+    filled = np.flatnonzero(np.diff(cuts))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(filled, pa.int32()),
+         *(pa.array([text_arrays.pack(c[cuts[b]:cuts[b + 1]]) for b in filled], pa.binary()) for c in packed)],
+        names=["bucket", "token", "set_id", "n", "position"])
+
+
+def prefix_lists(documents: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
+    """A list for each n-gram, of the sets that have it in their prefix.  Any two similar sets share one."""
     shared = documents.sparkSession.sparkContext.broadcast(frequent_shingles(documents, size, buckets))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, classes = shared.value
         for batch in batches:
             columns: list[list[np.ndarray]] = [[], [], [], []]
-            for _, values, bounds in _sets(batch["text"], size):
+            for _, values, bounds in sets_of(batch["text"], size):
                 n = np.diff(bounds)
                 own = (((values >> _U64(32)) % _U64(buckets)) << _U64(32) | (values & _LOW)).view(np.int64)
                 at = np.minimum(np.searchsorted(numbers, own), max(len(numbers) - 1, 0))
@@ -124,22 +141,13 @@ def _prefixes(documents: DataFrame, size: int, percent: int, buckets: int) -> Da
                 length = np.where(n > 0, n - _needed(n, percent) + 1, 0)
                 at = text_arrays.ranges(bounds[:-1], length)
                 columns[0].append(values[at])
-                columns[1].append(np.repeat(_set_ids(values, bounds), length))
+                columns[1].append(np.repeat(set_ids(values, bounds), length))
                 columns[2].append(np.repeat(n, length).astype(np.int32))
                 columns[3].append((at - np.repeat(bounds[:-1], length)).astype(np.int32))
             token, ids, n, position = (np.concatenate(c) if c else np.zeros(0, np.int64) for c in columns)
-            bucket = token.astype(_U64) % _U64(buckets)
-            order = np.lexsort((token, bucket))
-            packed = [c[order] for c in (token, ids, n, position)]
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=_U64))
-            filled = np.flatnonzero(np.diff(cuts))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(filled, pa.int32()),
-                 *(pa.array([text_arrays.pack(c[cuts[b]:cuts[b + 1]]) for b in filled], pa.binary()) for c in packed)],
-                names=["bucket", "token", "set_id", "n", "position"])
+            yield deal(token, ids, n, position, buckets)
 
-    return documents.select("text").mapInArrow(
-        run, "bucket int, token binary, set_id binary, n binary, position binary")
+    return documents.select("text").mapInArrow(run, LISTED)
 
 
 def _pairs_in_list(n: np.ndarray, position: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -217,11 +225,11 @@ def _overlaps(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
         last, own = None, np.zeros(0, _U64)
         for batch in batches:
             ids, texts_a, out = batch["a"].to_pylist(), batch["text_a"], []
-            for first, values, bounds in _sets(batch["text_b"], size):
+            for first, values, bounds in sets_of(batch["text_b"], size):
                 for k in range(len(bounds) - 1):
                     if ids[first + k] != last:
                         last = ids[first + k]
-                        own = next(_sets(texts_a.slice(first + k, 1), size))[1]
+                        own = next(sets_of(texts_a.slice(first + k, 1), size))[1]
                     other = values[bounds[k]:bounds[k + 1]]
                     same = len(own) + len(other) - len(np.union1d(own, other))
                     close = 2 * same > max(len(own), len(other))
@@ -305,7 +313,8 @@ def _open_pairs(percent: int) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
-def similar_groups(documents: DataFrame, size: int, percent: int) -> DataFrame:
+def similar_groups(documents: DataFrame, size: int, percent: int,
+                   lists: Callable[[DataFrame, int, int, int], DataFrame] = prefix_lists) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of ``percent`` or more.
 
     ``documents(doc_id, text)``: a document's set holds its distinct runs of
@@ -314,7 +323,8 @@ def similar_groups(documents: DataFrame, size: int, percent: int) -> DataFrame:
     reachable by links) for every row.  Null texts and those without
     words link with nothing.  Rows without a doc_id are returned without a
     component and take no part; repeated rows fall into one group; other
-    columns are ignored.
+    columns are ignored.  ``lists`` tells which sets meet: by default all that
+    can be similar do.
     """
     spark = documents.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -325,7 +335,7 @@ def similar_groups(documents: DataFrame, size: int, percent: int) -> DataFrame:
     sets = (described.where("n_shingles > 0 and doc_id is not null").groupBy("set_id")
             .agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select("set_id", "first.*"))
 
-    met = stored(_prefixes(known, size, percent, buckets).groupBy("bucket").applyInArrow(
+    met = stored(lists(known, size, percent, buckets).groupBy("bucket").applyInArrow(
         _meet(percent), "a long, b long, token long, n long, position long"))
     pairs = met.where("b is not null").select("a", "b").distinct()
     members = met.where("b is null").drop("b")
