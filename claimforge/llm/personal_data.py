@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 #: Strict formats first, in the order in which spans with equal starts are listed.
 STRICT = ("email", "ip", "card", "phone")
-WIDE = ("hidden_email", "local_phone", "national_id", "account")
+WIDE = ("hidden_email", "local_phone", "national_id", "account", "name", "street")
 KINDS = STRICT + WIDE
 
 # Patterns that start with a long run look for it only where it begins, so unbroken texts take linear time.
@@ -44,14 +44,31 @@ _WIDE = {
     "national_id": re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
     # international bank account numbers
     "account": re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?![A-Za-z0-9])"),
+    # Ann B. Example
+    "name": re.compile(r"[A-Z](?<![A-Za-z0-9].)[a-z]{1,20}(?: [A-Z]\.)? [A-Z][a-z]{1,20}\b"),
+    # 12 Long Example Street
+    "street": re.compile(r"(?<![0-9A-Za-z.,-])[0-9]{1,5} (?:[A-Z][a-z]{1,20} ){1,3}(?:Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Dr|Boulevard|Blvd|Court|Ct|Way|Place)\b"),
 }
 
 #: Words that announce personal data, and words that announce other numbers.
-_PERSONAL_CUE = re.compile(r"\b(phone|call|tel|fax|mobile|mail|contact|card|visa|ssn|social security|account|iban|reach)\b", re.I)
+_PERSONAL_CUE = re.compile(r"\b(phone|call|tel|fax|mobile|mail|contact|card|visa|ssn|social security|account|iban|reach|"
+                           r"mr|mrs|ms|dr|name|named|dear|signed|patient|address|lives|resides|residence|home)\b", re.I)
 _OTHER_CUE = re.compile(r"\b(version|release|order|invoice|isbn|issn|page|section|serial|model|part|example|build)\b", re.I)
 #: Endings of mail hosts, and area codes that are never dialled to reach a person.
 _PROVIDERS = ("com", "net", "org", "edu", "gov", "de", "fr", "es", "uk")
 _FREE_AREA_CODES = ("800", "888", "877", "866", "855", "844", "833", "900")
+#: Common given names in English, French, German and Spanish.
+_GIVEN_NAMES = frozenset(
+    "Adam Alice Amy Andrea Andrew Ana Angela Anna Anne Anthony Antonio Barbara Benjamin Brian Carlos Carmen Carol Catherine "
+    "Charles Charlotte Christine Christopher Claire Claudia Daniel David Deborah Diana Donald Dorothy Edward Elena Elizabeth "
+    "Emily Emma Eric Eva Francisco Frank George Hannah Hans Heather Helen Henry Isabel Jack Jacob James Jane Janet Jason Jean "
+    "Jennifer Jessica Joan John Jonathan Jorge Jose Joseph Joshua Juan Julia Julie Karen Katherine Kevin Klaus Laura Lauren Linda "
+    "Lisa Louis Lucas Lucia Luis Manuel Margaret Maria Marie Mark Martin Mary Matthew Megan Michael Michelle Miguel Monica Nancy "
+    "Nicholas Nicole Olivia Pablo Pamela Patricia Patrick Paul Pedro Peter Philip Pierre Rachel Rebecca Richard Robert Ronald "
+    "Rosa Ruth Ryan Samuel Sandra Sarah Scott Sharon Sofia Sophie Stephen Steven Susan Thomas Timothy Ursula Victoria William".split())
+#: Words that name places, works and bodies instead of people.
+_NO_SURNAMES = frozenset("Act Avenue Bank City College Company Council County Court Day Foundation Hospital Hotel House Institute Island "
+                         "Lake License Museum Park Prize River Road School Society Street Theatre University".split())
 _BANK_COUNTRIES = ("AT", "BE", "CH", "DE", "DK", "ES", "FI", "FR", "GB", "IE", "IT", "NL", "NO", "PL", "PT", "SE")
 
 Span = tuple[int, int, str]
@@ -115,9 +132,11 @@ class Places:
 
 
 def wide_spans(text: str, strict: Places) -> list[Span]:
-    """Candidates of the wide patterns that overlap no strict span."""
-    return [(*m.span(), kind) for kind, pattern in _WIDE.items() for m in pattern.finditer(text)
-            if not strict.overlap(*m.span())]
+    """Candidates of the wide patterns that overlap no strict span; what a street is called is no person's name."""
+    found = [(*m.span(), kind) for kind, pattern in _WIDE.items() for m in pattern.finditer(text)
+             if not strict.overlap(*m.span())]
+    streets = Places([s for s in found if s[2] == "street"])
+    return [s for s in found if s[2] != "name" or not streets.overlap(*s[:2])]
 
 
 def _format_vote(kind: str, found: str) -> int:
@@ -128,6 +147,11 @@ def _format_vote(kind: str, found: str) -> int:
         return 1 if digits[0] not in "01" and digits[3] not in "01" else -1
     if kind == "national_id":
         return -1 if digits[:3] in ("000", "666") or digits[0] == "9" or digits[3:5] == "00" or digits[5:] == "0000" else 1
+    if kind == "name":
+        words = found.split()
+        return -1 if words[-1] == words[-2] else int("." in found)
+    if kind == "street":
+        return -1 if found[0] == "0" else 1
     compact = found.replace(" ", "")
     return 1 if int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1 else -1
 
@@ -139,6 +163,9 @@ def _gazetteer_vote(kind: str, found: str) -> int:
         return -1 if _digits(found)[:3] in _FREE_AREA_CODES else 0
     if kind == "account":
         return 1 if found[:2] in _BANK_COUNTRIES else -1
+    if kind == "name":
+        words = found.split()
+        return 1 if _GIVEN_NAMES.intersection(words[:-1]) and words[-1] not in _NO_SURNAMES else -1
     return 0
 
 
@@ -154,10 +181,11 @@ def votes(text: str, span: Span) -> Votes:
 
 
 def traits(text: str, span: Span, strict: Places) -> tuple[int, ...]:
-    """What the span classifier sees: kind, cue words, personal data nearby, ends of the string, its length."""
+    """What the span classifier sees: kind, cue words, personal data nearby, ends of the string, its length, known names."""
     start, end, kind = span
     context = _context_vote(text, start)
-    return (*(kind == k for k in WIDE), context > 0, context < 0, strict.near(start, 200), text[end - 1].isdigit(), end - start > 16)
+    return (*(kind == k for k in WIDE), context > 0, context < 0, strict.near(start, 200), text[end - 1].isdigit(), end - start > 16,
+            kind == "name" and _gazetteer_vote(kind, text[start:end]) > 0)
 
 
 def estimate_reliability(patterns: dict[tuple[str, Votes], float], rounds: int = 50) -> dict[tuple[str, Votes], float]:
@@ -189,7 +217,7 @@ def estimate_reliability(patterns: dict[tuple[str, Votes], float], rounds: int =
 
 def fit_classifier(rows: list[tuple[tuple[int, ...], float, float]], steps: int = 300) -> np.ndarray:
     """Logistic weights, the constant last, from (traits, probability, number of spans)."""
-    size = len(WIDE) + 5
+    size = len(WIDE) + 6
     if not rows:
         return np.append(np.zeros(size), -1.0)
     x = np.array([(*map(float, r[0]), 1.0) for r in rows])
