@@ -155,10 +155,11 @@ def current_claim_headers(raw: DataFrame) -> DataFrame:
     """
     keyed = raw.filter(~is_blank("claim_id")).withColumn("__claim", clean_text("claim_id"))
     current = latest_version(keyed, ["__claim"], ["received_at", "source_file"], "version_count")
-    cols = [c for c in raw.columns if c != "__claim"]
-    typed = type_columns(upper_codes(trim_strings(current.select(*cols, "version_count")), ["place_of_service_code"]))
+    # claim_id is the grouping key itself: joins on it then need no second shuffle
+    current = current.drop("claim_id").withColumnRenamed("__claim", "claim_id")
+    typed = type_columns(upper_codes(trim_strings(current, [*LINEAGE_COLUMNS, "claim_id"]), ["place_of_service_code"]))
     return typed.select(*[c for c in HEADER_COLUMNS if c in typed.columns],
-                        *[c for c in typed.columns if c not in HEADER_COLUMNS], )
+                        *[c for c in raw.columns if c not in HEADER_COLUMNS], "version_count")
 
 
 def headers_without_member(raw: DataFrame) -> DataFrame:

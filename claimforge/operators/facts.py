@@ -35,6 +35,58 @@ def spread_key(key: str, unique: str) -> F.Column:
     return F.when(k.isNull() | (F.trim(k) == ""), F.concat(F.lit("\u0000"), F.col(unique))).otherwise(k)
 
 
+#: Attributes of a claim's payer, place, member and provider.
+CLAIM_ATTRIBUTES = {
+    "payer": ("payer_type",),
+    "place_of_service": ("place_of_service_code", "place_of_service_name", "place_of_service_description"),
+    "member": ("member_id", "gender", "age"),
+    "provider": ("rendering_npi", "billing_npi", "taxonomies", "provider_specialty"),
+}
+HEADER_FACT = ("claim_id", "claim_fact_header_key", "payer_key", "member_key", "provider_key", "place_of_service_key", "date_key",
+               "service_from_date", "service_to_date", "is_rx_claim", "claim_type")
+
+
+def _look_up(claims: DataFrame, dimension: DataFrame, name: str, value: str, key: str, small: bool) -> DataFrame:
+    """Add ``<name>_key`` and the attributes of the dimension's row whose ``key`` equals the claims' ``value``; both may be null.
+
+    Code sets are broadcast.  Members and providers grow with the data and are
+    joined by shuffle; claims that name none are spread over all partitions.
+    """
+    held = [F.col(c).alias(f"__{c}") for c in CLAIM_ATTRIBUTES[name]]
+    side = dimension.select(F.col(key).alias("__match"), F.col(f"{name}_key").alias("__key"), *held)
+    if small:
+        joined = claims.withColumn("__match", F.col(value)).join(F.broadcast(side), "__match", "left")
+    else:
+        joined = claims.withColumn("__match", spread_key(value, "claim_id")).join(side, "__match", "left")
+    found = joined.withColumns({f"{name}_key": F.col("__key"), **{c: F.col(f"__{c}") for c in CLAIM_ATTRIBUTES[name]}})
+    return found.drop("__match", "__key", *[f"__{c}" for c in CLAIM_ATTRIBUTES[name]])
+
+
+def described_claims(headers: DataFrame, dim_payers: DataFrame, dim_members: DataFrame, dim_providers: DataFrame,
+                     dim_place: DataFrame) -> DataFrame:
+    """One row per current claim: the header fact's columns and the attributes of what its keys name.
+
+    Each dimension is looked up once, by the value that the claim was delivered with.
+    """
+    h = headers.select("claim_id", "member_id", "payer_type", "rendering_npi", "place_of_service_code",
+                       "service_from_date", "service_to_date", "claim_type")
+    h = _look_up(h, dim_payers.dropDuplicates(["payer_type"]), "payer", "payer_type", "payer_type", small=True)
+    h = _look_up(h, dim_place, "place_of_service", "place_of_service_code", "place_of_service_code", small=True)
+    h = _look_up(h, dim_members, "member", "member_id", "member_id", small=False)
+    h = _look_up(h, dim_providers, "provider", "rendering_npi", "rendering_npi", small=False)
+    return h.withColumns({"claim_fact_header_key": hash_key("claim_id"), "date_key": _date_key("service_from_date"),
+                          "is_rx_claim": rx_flag("claim_type")})
+
+
+def describe_stored_claims(fact_header: DataFrame, dim_payers: DataFrame, dim_members: DataFrame, dim_providers: DataFrame,
+                           dim_place: DataFrame) -> DataFrame:
+    """The same columns for a header fact that was stored before: its keys are looked up."""
+    h = _look_up(fact_header, dim_payers.dropDuplicates(["payer_key"]), "payer", "payer_key", "payer_key", small=True)
+    h = _look_up(h, dim_place, "place_of_service", "place_of_service_key", "place_of_service_key", small=True)
+    h = _look_up(h, dim_members, "member", "member_key", "member_key", small=False)
+    return _look_up(h, dim_providers, "provider", "provider_key", "provider_key", small=False)
+
+
 def fact_claim_header(
     headers: DataFrame,
     dim_payers: DataFrame,
@@ -43,33 +95,7 @@ def fact_claim_header(
     dim_place: DataFrame,
 ) -> DataFrame:
     """One row per current claim with its dimension keys, date key and pharmacy flag."""
-    payers = F.broadcast(dim_payers.select("payer_type", "payer_key").dropDuplicates(["payer_type"]))
-    places = F.broadcast(dim_place.select("place_of_service_code", "place_of_service_key"))
-    members = dim_members.select("member_id", "member_key")
-    providers = dim_providers.select("rendering_npi", "provider_key")
-    h = headers.select(
-        "claim_id", "member_id", "payer_type", "rendering_npi", "place_of_service_code",
-        "service_from_date", "service_to_date", "claim_type",
-    )
-    # members and providers grow with the data and are joined by shuffle: keys
-    # without a value are spread so they do not pile into one partition
-    joined = (
-        h.join(payers, "payer_type", "left")
-        .join(places, "place_of_service_code", "left")
-        .withColumn("__member", spread_key("member_id", "claim_id"))
-        .join(members.withColumnRenamed("member_id", "__member"), "__member", "left")
-        .withColumn("__npi", spread_key("rendering_npi", "claim_id"))
-        .join(providers.withColumnRenamed("rendering_npi", "__npi"), "__npi", "left")
-    )
-    return joined.select(
-        "claim_id",
-        hash_key("claim_id").alias("claim_fact_header_key"),
-        "payer_key", "member_key", "provider_key", "place_of_service_key",
-        _date_key("service_from_date").alias("date_key"),
-        "service_from_date", "service_to_date",
-        rx_flag("claim_type").alias("is_rx_claim"),
-        "claim_type",
-    )
+    return described_claims(headers, dim_payers, dim_members, dim_providers, dim_place).select(*HEADER_FACT)
 
 
 def header_keys(headers: DataFrame, dim_payers: DataFrame) -> DataFrame:

@@ -54,17 +54,14 @@ def mart_payer_month(fact_line: DataFrame, fact_header: DataFrame) -> DataFrame:
 
 
 def claim_header_view(
-    fact_header: DataFrame,
+    claims: DataFrame,
     fact_line: DataFrame,
-    dim_members: DataFrame,
-    dim_providers: DataFrame,
-    dim_place: DataFrame,
-    dim_payers: DataFrame,
     bridge: DataFrame | None = None,
     fan_out: bool = False,
 ) -> DataFrame:
     """One row per claim with a line: member, payer, provider and place attributes and line sums.
 
+    ``claims`` is the header fact with its dimensions' attributes (``facts.described_claims``).
     With ``fan_out`` (and the ``bridge``), each claim's sums are multiplied by
     its number of diagnosis rows (at least one), as a view that left-joins the
     bridge before summing would give; the multiplication replaces the join.
@@ -79,24 +76,12 @@ def claim_header_view(
         if bridge is None:
             raise ValueError("fan_out needs the diagnosis bridge")
         per_claim = bridge.groupBy("claim_fact_header_key").agg(F.count(F.lit(1)).alias("__dx"))
-        keys = fact_header.select("claim_id", "claim_fact_header_key").join(per_claim, "claim_fact_header_key", "left")
+        keys = claims.select("claim_id", "claim_fact_header_key").join(per_claim, "claim_fact_header_key", "left")
         factor = F.greatest(F.coalesce(F.col("__dx"), F.lit(1)), F.lit(1))
         money = money.join(keys.select("claim_id", "__dx"), "claim_id", "left").select(
             "claim_id", *[(F.col(c) * factor).cast(MONEY_SUM if c != "UNITS" else "bigint").alias(c)
                           for c in ("LINE_ALLOWED", "LINE_CHARGE", "UNITS", "LINE_PAID")])
-    payers = F.broadcast(dim_payers.select("payer_key", "payer_type").dropDuplicates(["payer_key"]))
-    places = F.broadcast(dim_place.select("place_of_service_key", "place_of_service_code",
-                                          "place_of_service_name", "place_of_service_description"))
-    h = (
-        fact_header.select("claim_id", "date_key", "claim_type", "member_key", "provider_key",
-                           "place_of_service_key", "payer_key")
-        .join(money, "claim_id", "inner")
-        .join(payers, "payer_key", "left")
-        .join(places, "place_of_service_key", "left")
-        .join(dim_members.select("member_key", "member_id", "gender", "age"), "member_key", "left")
-        .join(dim_providers.select("provider_key", "rendering_npi", "billing_npi", "taxonomies",
-                                   "provider_specialty"), "provider_key", "left")
-    )
+    h = claims.join(money, "claim_id", "inner")
     return h.select(
         F.col("claim_id").alias("CLAIM_ID"),
         F.col("date_key").alias("DATE_KEY"),
@@ -118,32 +103,22 @@ def claim_header_view(
 
 
 def claim_line_view(
-    fact_header: DataFrame,
+    claims: DataFrame,
     fact_line: DataFrame,
-    dim_members: DataFrame,
-    dim_providers: DataFrame,
     dim_procedures: DataFrame,
     dim_revenue: DataFrame,
-    dim_place: DataFrame,
 ) -> DataFrame:
-    """One row per line of a known claim with claim, member, provider and code attributes."""
+    """One row per line of a known claim with claim, member, provider and code attributes.
+
+    ``claims`` is the header fact with its dimensions' attributes (``facts.described_claims``).
+    """
     procs = F.broadcast(dim_procedures.select("procedure_code_key", "procedure_code"))
     revs = F.broadcast(dim_revenue.select("revenue_code_key", "revenue_code"))
-    places = F.broadcast(dim_place.select("place_of_service_key", "place_of_service_code",
-                                          "place_of_service_name", "place_of_service_description"))
     lines = fact_line.select("claim_id", "service_line_number", "procedure_code_key", "revenue_code_key",
                              "line_allowed", "line_charge", "units", "line_paid")
-    v = (
-        fact_header.select("claim_id", "is_rx_claim", "date_key", "claim_type", "member_key",
-                           "provider_key", "place_of_service_key")
-        .join(lines, "claim_id", "inner")
-        .join(procs, "procedure_code_key", "left")
-        .join(revs, "revenue_code_key", "left")
-        .join(places, "place_of_service_key", "left")
-        .join(dim_members.select("member_key", "member_id", "gender", "age"), "member_key", "left")
-        .join(dim_providers.select("provider_key", "rendering_npi", "billing_npi", "taxonomies",
-                                   "provider_specialty"), "provider_key", "left")
-    )
+    v = (claims.join(lines, "claim_id", "inner")
+         .join(procs, "procedure_code_key", "left")
+         .join(revs, "revenue_code_key", "left"))
     return v.select(
         F.col("claim_id").alias("CLAIM_ID"),
         F.col("is_rx_claim").alias("IS_RX_CLAIM"),

@@ -124,10 +124,15 @@ class Warehouse:
         return dimensions.dim_date(self.headers)
 
     # -------------------------------------------------------------- facts
+    @cached_property
+    def described_claims(self) -> DataFrame:
+        """The header fact with the attributes of each claim's payer, member, provider and place."""
+        return facts.described_claims(self.headers, self.dim_payers, self.dim_members,
+                                      self.dim_providers, self.dim_place_of_service)
+
     @cached_property
     def fact_claim_header(self) -> DataFrame:
-        return facts.fact_claim_header(self.headers, self.dim_payers, self.dim_members,
-                                       self.dim_providers, self.dim_place_of_service)
+        return self.described_claims.select(*facts.HEADER_FACT)
 
     @cached_property
     def header_keys(self) -> DataFrame:
@@ -177,14 +182,12 @@ class Warehouse:
 
     @cached_property
     def claim_header_view(self) -> DataFrame:
-        return reports.claim_header_view(self.fact_claim_header, self.line_measures, self.dim_members,
-                                         self.dim_providers, self.dim_place_of_service, self.dim_payers)
+        return reports.claim_header_view(self.described_claims, self.line_measures)
 
     @cached_property
     def claim_line_view(self) -> DataFrame:
-        return reports.claim_line_view(self.fact_claim_header, self.fact_claim_line, self.dim_members,
-                                       self.dim_providers, self.dim_procedure_codes, self.dim_revenue_codes,
-                                       self.dim_place_of_service)
+        return reports.claim_line_view(self.described_claims, self.fact_claim_line, self.dim_procedure_codes,
+                                       self.dim_revenue_codes)
 
     def gold_tables(self) -> dict[str, DataFrame]:
         """The fifteen gold tables by their stored names."""

@@ -169,7 +169,7 @@ def test_member_months_relabel_overflow(spark):
 
 
 def test_header_view_fan_out_multiplies_by_diagnoses(spark):
-    from claimforge.operators import reports
+    from claimforge.operators import facts, reports
     fh = spark.createDataFrame([("C1", "K1", 20250318, "I", None, None, None, None)],
                                "claim_id string, claim_fact_header_key string, date_key int, claim_type string, "
                                "member_key string, provider_key string, place_of_service_key string, payer_key string")
@@ -186,7 +186,7 @@ def test_header_view_fan_out_multiplies_by_diagnoses(spark):
         "payers": "payer_key string, payer_type string",
     }
     dims = {k: spark.createDataFrame([], v) for k, v in empty.items()}
-    args = (fh, fl, dims["members"], dims["providers"], dims["place"], dims["payers"])
+    args = (facts.describe_stored_claims(fh, dims["payers"], dims["members"], dims["providers"], dims["place"]), fl)
     plain = reports.claim_header_view(*args).first()
     fanned = reports.claim_header_view(*args, bridge=br, fan_out=True).first()
     assert plain["LINE_CHARGE"] == Decimal("850.00") and fanned["LINE_CHARGE"] == Decimal("2550.00")
