@@ -210,7 +210,7 @@ def repeated_passages(documents: DataFrame, percent: int = PERCENT) -> DataFrame
     shared = valued.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("value")
     met = valued.join(shared, "value").select("paragraph").distinct()
     places = met.join(distinct, "paragraph").select("first.*", "paragraph")
-    groups = set_join.similar_groups(stored(_texts_of(documents, places)), SHINGLE, percent, band_lists)
+    groups = set_join.similar_groups(stored(_texts_of(documents, places)), SHINGLE, percent, band_lists, short=True)
     components = groups.select(F.col("doc_id").alias("paragraph"), F.col("component_id").alias("component"))
     clusters = (distinct.join(components, "paragraph", "left")
                 .select("paragraph", "n", "first", F.coalesce("component", "paragraph").alias("cluster_id")))

@@ -213,7 +213,29 @@ def _meet(percent: int) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
-def _overlaps(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+def _compare_many(ids: np.ndarray, texts_a: pa.Array, other: np.ndarray, cuts: np.ndarray, size: int) -> tuple[list, list, list, list]:
+    """Sizes, overlaps and differences of pairs, all at once: sets of ``texts_a`` with the sets ``other[cuts[i]:cuts[i + 1]]``."""
+    new = np.concatenate([[True], ids[1:] != ids[:-1]])  # pairs in a row often share their first text
+    found = [(values, np.diff(bounds)) for _, values, bounds in sets_of(texts_a.take(pa.array(np.flatnonzero(new))), size)]
+    own, sizes = (np.concatenate(c) for c in zip(*found, strict=True))
+    start, which = np.cumsum(sizes) - sizes, np.cumsum(new) - 1
+    na, nb, number = sizes[which], np.diff(cuts), np.arange(len(ids))
+    values = np.concatenate([own[text_arrays.ranges(start[which], na)], other])
+    pair = np.concatenate([np.repeat(number, na), np.repeat(number, nb)])
+    order = np.lexsort((values, pair))
+    values, pair = values[order], pair[order]
+    same = (values[1:] == values[:-1]) & (pair[1:] == pair[:-1])
+    overlap = np.bincount(pair[1:][same], minlength=len(ids))
+    single = np.ones(len(values), bool)
+    single[1:] &= ~same
+    single[:-1] &= ~same
+    values, ends = values[single], np.cumsum(na + nb - 2 * overlap)
+    close = (2 * overlap > np.maximum(na, nb)).tolist()
+    differences = [values[a:b].tobytes() if c else None for a, b, c in zip([0, *ends[:-1].tolist()], ends.tolist(), close, strict=True)]
+    return na.tolist(), nb.tolist(), overlap.tolist(), differences
+
+
+def _overlaps(pairs: DataFrame, texts: DataFrame, size: int, short: bool = False) -> DataFrame:
     """For all ``pairs(a, b)`` of sets in ``texts(set_id, text)``: a, b, na, nb (sizes), exact overlap, and difference.
 
     The difference holds what only one of the two sets has, if they share most of their n-grams; else it is null.
@@ -226,6 +248,10 @@ def _overlaps(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             ids, texts_a, out = batch["a"].to_pylist(), batch["text_a"], []
             for first, values, bounds in sets_of(batch["text_b"], size):
+                if short:
+                    n = len(bounds) - 1
+                    out += zip(*_compare_many(batch["a"].to_numpy()[first:first + n], texts_a.slice(first, n), values, bounds, size), strict=True)
+                    continue
                 for k in range(len(bounds) - 1):
                     if ids[first + k] != last:
                         last = ids[first + k]
@@ -314,7 +340,7 @@ def _open_pairs(percent: int) -> Callable[[pa.Table], pa.Table]:
 
 
 def similar_groups(documents: DataFrame, size: int, percent: int,
-                   lists: Callable[[DataFrame, int, int, int], DataFrame] = prefix_lists) -> DataFrame:
+                   lists: Callable[[DataFrame, int, int, int], DataFrame] = prefix_lists, short: bool = False) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of ``percent`` or more.
 
     ``documents(doc_id, text)``: a document's set holds its distinct runs of
@@ -324,7 +350,7 @@ def similar_groups(documents: DataFrame, size: int, percent: int,
     words link with nothing.  Rows without a doc_id are returned without a
     component and take no part; repeated rows fall into one group; other
     columns are ignored.  ``lists`` tells which sets meet: by default all that
-    can be similar do.
+    can be similar do.  ``short`` texts are compared many at a time.
     """
     spark = documents.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -344,7 +370,7 @@ def similar_groups(documents: DataFrame, size: int, percent: int,
     texts = stored(known.join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"]).select("set_id", "text"))
 
     similar = F.expr(f"100 * overlap >= {percent} * (na + nb - overlap)")
-    compared = stored(_overlaps(pairs, texts, size))
+    compared = stored(_overlaps(pairs, texts, size, short))
     links = compared.where(similar).select("a", "b")
     components = connected_components(links)
     # each member of a long list belongs to the centre that most sets were compared with
@@ -362,7 +388,7 @@ def similar_groups(documents: DataFrame, size: int, percent: int,
     listed = members.join(in_lists.select("a", "component", "centre"), "a")
     more = (listed.groupBy(F.pmod("token", F.lit(buckets)).alias("bucket"))
             .applyInArrow(_open_pairs(percent), "a long, b long").distinct())
-    rest = _overlaps(more, texts, size).where(similar).select("a", "b")
+    rest = _overlaps(more, texts, size, short).where(similar).select("a", "b")
     links = stored(links.unionAll(around).unionAll(rest))
 
     # from sets to documents: a group's number is its smallest doc_id
