@@ -8,18 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimforge.sources.tables import scratch_root
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` to a fresh folder under the shared checkpoint folder and read it back.
-
-    Later steps then start from the files: they neither compute ``df`` again
-    nor lose it with an executor.
-    """
-    path = scratch_root(df.sparkSession)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from claimforge.sources.tables import stored
 
 
 def _forest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
