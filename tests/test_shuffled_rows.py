@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from claimforge.operators import models
 from claimforge.plans.warehouse import Warehouse
 from claimforge.sources import files
 from claimforge.sources.raw import RAW_SCHEMAS
@@ -37,6 +38,18 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, raw=raw)
 
 
+FITS = {
+    "predict_line_charge": lambda wh: models.predict_line_charge(models.charge_features(wh.current_lines, wh.headers, wh.dim_providers)),
+}
+
+
+@pytest.mark.parametrize("name", FITS)
+def test_fitted_rows_are_stored_first(warehouse, tmp_path, name):
+    scored = FITS[name](warehouse)
+    assert scored.count() > 0
+    assert not [f for f in scored.inputFiles() if str(tmp_path) in f]
+
+
 def test_exports_are_compressed_and_leave_no_shuffle_files(spark, warehouse, tmp_path):
     def shuffled() -> int:
         return len(glob.glob(os.path.join(spark.conf.get("spark.local.dir"), "**", "shuffle_*.data"), recursive=True))
