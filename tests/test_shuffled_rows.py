@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from claimforge.operators import models
+from claimforge.operators import membership, models
 from claimforge.plans.warehouse import Warehouse
 from claimforge.sources import files
 from claimforge.sources.raw import RAW_SCHEMAS
@@ -40,6 +40,9 @@ def warehouse(spark, tmp_path):
 
 FITS = {
     "predict_line_charge": lambda wh: models.predict_line_charge(models.charge_features(wh.current_lines, wh.headers, wh.dim_providers)),
+    "predict_line_denial": lambda wh: models.predict_line_denial(models.denial_features(
+        wh.current_lines, wh.headers, wh.dim_providers, wh.dim_place_of_service, wh.dim_payers,
+        membership.claims_outside_eligibility(wh.headers, wh.enrollments))),
 }
 
 
