@@ -43,6 +43,7 @@ FITS = {
     "predict_line_denial": lambda wh: models.predict_line_denial(models.denial_features(
         wh.current_lines, wh.headers, wh.dim_providers, wh.dim_place_of_service, wh.dim_payers,
         membership.claims_outside_eligibility(wh.headers, wh.enrollments))),
+    "provider_peer_clusters": lambda wh: models.provider_peer_clusters(models.provider_profiles(wh.claim_header_view, wh.claim_line_view), k=2),
 }
 
 
