@@ -44,6 +44,7 @@ FITS = {
         wh.current_lines, wh.headers, wh.dim_providers, wh.dim_place_of_service, wh.dim_payers,
         membership.claims_outside_eligibility(wh.headers, wh.enrollments))),
     "provider_peer_clusters": lambda wh: models.provider_peer_clusters(models.provider_profiles(wh.claim_header_view, wh.claim_line_view), k=2),
+    "member_risk_scores": lambda wh: models.member_risk_scores(wh.dim_members, wh.headers, wh.diagnoses, wh.fact_claim_line),
 }
 
 
