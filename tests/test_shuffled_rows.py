@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from claimforge.operators import membership, models
+from claimforge.operators import membership, models, reports
 from claimforge.plans.warehouse import Warehouse
 from claimforge.sources import files
 from claimforge.sources.raw import RAW_SCHEMAS
@@ -38,6 +38,29 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, raw=raw)
 
 
+REPORTS = {
+    "top_procedures_by_spend": (lambda wh: reports.top_procedures_by_spend(
+        wh.claim_diagnosis_links, wh.lines_by_claim_key, wh.dim_procedure_codes), [("P1", 50)]),
+}
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_claims_are_shuffled_once(spark, warehouse, name):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        build, expected = REPORTS[name]
+        found = build(warehouse)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(claim_fact_header_key" not in plan
+        # lines and diagnoses once each; headers are grouped by their trimmed id
+        assert plan.count("Exchange hashpartitioning(claim_id") == 2
+        rows = found.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted((r[1 if "Title" in found.columns else 0], r["line_charge"]) for r in rows) == expected
+
+
 FITS = {
     "predict_line_charge": lambda wh: models.predict_line_charge(models.charge_features(wh.current_lines, wh.headers, wh.dim_providers)),
     "predict_line_denial": lambda wh: models.predict_line_denial(models.denial_features(
