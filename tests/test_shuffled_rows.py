@@ -41,6 +41,8 @@ def warehouse(spark, tmp_path):
 REPORTS = {
     "top_procedures_by_spend": (lambda wh: reports.top_procedures_by_spend(
         wh.claim_diagnosis_links, wh.lines_by_claim_key, wh.dim_procedure_codes), [("P1", 50)]),
+    "top_procedures_by_avg_cost": (lambda wh: reports.top_procedures_by_avg_cost(
+        wh.claim_diagnosis_links, wh.lines_by_claim_key, wh.dim_procedure_codes), [("P1", 50)]),
 }
 
 
