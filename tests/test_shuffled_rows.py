@@ -43,6 +43,8 @@ REPORTS = {
         wh.claim_diagnosis_links, wh.lines_by_claim_key, wh.dim_procedure_codes), [("P1", 50)]),
     "top_procedures_by_avg_cost": (lambda wh: reports.top_procedures_by_avg_cost(
         wh.claim_diagnosis_links, wh.lines_by_claim_key, wh.dim_procedure_codes), [("P1", 50)]),
+    "top_diagnoses_by_avg_cost": (lambda wh: reports.top_diagnoses_by_avg_cost(
+        wh.dim_diagnosis_codes, wh.claim_diagnosis_links, wh.lines_by_claim_key), [("A1", 30), ("B2", 20)]),
     "diagnosis_spend_rows": (lambda wh: reports.diagnosis_spend_rows(
         wh.dim_diagnosis_codes, wh.claim_diagnosis_links, wh.header_keys.select("claim_fact_header_key", "claim_id"), wh.fact_claim_line),
                              [("A1", 10)] * 3 + [("B2", 10)] * 2),
