@@ -216,10 +216,10 @@ def estimate_reliability(patterns: dict[tuple[str, Votes], float], rounds: int =
 
 
 def fit_classifier(rows: list[tuple[tuple[int, ...], float, float]], steps: int = 300) -> np.ndarray:
-    """Logistic weights, the constant last, from (traits, probability, number of spans)."""
+    """Logistic weights of the traits, from (traits, probability, number of spans); the constant is part of each kind's weight."""
     size = len(WIDE) + 6
     if not rows:
-        return np.append(np.zeros(size), -1.0)
+        return np.append(np.full(len(WIDE), -1.0), np.zeros(size - len(WIDE)))
     x = np.array([(*map(float, r[0]), 1.0) for r in rows])
     target, weight = np.array([r[1] for r in rows]), np.array([r[2] for r in rows], float)
     weight /= weight.sum()
@@ -232,7 +232,8 @@ def fit_classifier(rows: list[tuple[tuple[int, ...], float, float]], steps: int
         w -= np.clip(step, -2, 2)
         if np.abs(step).max() < 1e-6:
             break
-    return w
+    # a span has exactly one kind
+    return np.append(w[:len(WIDE)] + w[-1], w[len(WIDE):-1])
 
 
 def fit(documents: DataFrame) -> np.ndarray:
@@ -270,7 +271,7 @@ def spans(text: str, weights: np.ndarray) -> list[Span]:
     """All strict spans and the candidates that the classifier accepts, by start and then kind."""
     strict = strict_spans(text)
     places = Places(strict)
-    found = strict + [s for s in wide_spans(text, places) if np.dot((*traits(text, s, places), 1), weights) >= 0]
+    found = strict + [s for s in wide_spans(text, places) if np.dot(traits(text, s, places), weights) >= 0]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
