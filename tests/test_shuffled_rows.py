@@ -11,7 +11,7 @@ from claimforge.operators import membership, models, reports
 from claimforge.plans.warehouse import Warehouse
 from claimforge.sources import files
 from claimforge.sources.raw import RAW_SCHEMAS
-from claimforge.sources.tables import shuffles_dropped
+from claimforge.sources.tables import LayerStore, shuffles_dropped
 
 # made-up deliveries: two claims, the first with two lines and two diagnoses
 ROWS = {
@@ -95,3 +95,8 @@ def test_exports_are_compressed_and_leave_no_shuffle_files(spark, warehouse, tmp
     assert shuffled() <= before
     assert glob.glob(f"{tmp_path}/lines/*.csv.gz") and not glob.glob(f"{tmp_path}/lines/*.csv")
     assert spark.read.option("header", "true").csv(f"{tmp_path}/lines").count() == 3
+
+
+def test_stored_tables_are_compressed_well(spark, tmp_path):
+    assert LayerStore(spark, str(tmp_path)).overwrite(spark.range(3), "silver", "numbers") == 3
+    assert glob.glob(f"{tmp_path}/silver/numbers/*.zstd.parquet")
