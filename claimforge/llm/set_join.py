@@ -339,6 +339,51 @@ def _open_pairs(percent: int) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
+def _links_in_lists(size: int, percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Links of short texts in long lists that neither known links nor a common centre decide.
+
+    The texts come with their lists and are compared there, so a group of near
+    copies never becomes rows for its pairs.  Under one order of a list's
+    n-grams, rare ones first, similar sets share one of their first few.  One
+    link to each component is enough.
+    """
+
+    def links(ids: np.ndarray, values: np.ndarray, n: np.ndarray, component: np.ndarray, centre: np.ndarray) -> Iterator[tuple[int, int]]:
+        _, number, often = np.unique(values, return_inverse=True, return_counts=True)
+        rank = np.argsort(np.argsort(often, kind="stable"))[number]
+        start = np.cumsum(n) - n
+        rank = rank[np.lexsort((rank, np.repeat(np.arange(len(n)), n)))]
+        length = n - _needed(n, percent) + 1
+        early, holder = rank[text_arrays.ranges(start, length)], np.repeat(np.arange(len(n)), length)
+        order = np.argsort(early, kind="stable")
+        early, holder = early[order], holder[order]
+        for i in range(len(n)):
+            own = rank[start[i]:start[i] + n[i]]
+            low, high = (np.searchsorted(early, own[:length[i]], side) for side in ("left", "right"))
+            j = np.unique(holder[text_arrays.ranges(low, high - low)])
+            j = j[(j > i) & (component[j] != component[i]) & ((centre[j] != centre[i]) | (centre[i] == 0))
+                  & _can_link(n[i], n[j], np.minimum(n[i], n[j]), percent)]
+            shared = np.isin(rank[text_arrays.ranges(start[j], n[j])], own)
+            overlap = np.bincount(np.repeat(np.arange(len(j)), n[j])[shared], minlength=len(j))
+            for k in j[_can_link(n[i], n[j], overlap, percent)].tolist():
+                if component[k] != component[i]:
+                    yield int(ids[i]), int(ids[k])
+                    component[component == component[k]] = component[i]
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("token")
+        token, ids, component, centre = (table[c].to_numpy() for c in ("token", "a", "component", "centre"))
+        parts = [(values, np.diff(bounds)) for _, values, bounds in sets_of(table["text"].combine_chunks(), size)]
+        values, n = (np.concatenate(c) for c in zip(*parts, strict=True))
+        ends = np.concatenate([[0], np.cumsum(n)])
+        cuts = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1], [True]]))
+        found = [pair for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)
+                 for pair in links(ids[a:b], values[ends[a]:ends[b]], n[a:b], component[a:b].copy(), centre[a:b])]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return run
+
+
 def similar_groups(documents: DataFrame, size: int, percent: int,
                    lists: Callable[[DataFrame, int, int, int], DataFrame] = prefix_lists, short: bool = False) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of ``percent`` or more.
@@ -386,9 +431,13 @@ def similar_groups(documents: DataFrame, size: int, percent: int,
     around = (in_lists.where("centre != 0").groupBy(F.pmod("centre", F.lit(buckets)).alias("bucket"))
               .applyInArrow(_around_centres(percent), "a long, b long"))
     listed = members.join(in_lists.select("a", "component", "centre"), "a")
-    more = (listed.groupBy(F.pmod("token", F.lit(buckets)).alias("bucket"))
-            .applyInArrow(_open_pairs(percent), "a long, b long").distinct())
-    rest = _overlaps(more, texts, size, short).where(similar).select("a", "b")
+    bucket = F.pmod("token", F.lit(buckets)).alias("bucket")
+    if short:
+        rest = (listed.join(texts.select(F.col("set_id").alias("a"), "text"), "a").groupBy(bucket)
+                .applyInArrow(_links_in_lists(size, percent), "a long, b long"))
+    else:
+        more = listed.groupBy(bucket).applyInArrow(_open_pairs(percent), "a long, b long").distinct()
+        rest = _overlaps(more, texts, size).where(similar).select("a", "b")
     links = stored(links.unionAll(around).unionAll(rest))
 
     # from sets to documents: a group's number is its smallest doc_id
