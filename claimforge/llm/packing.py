@@ -16,6 +16,7 @@ import unicodedata
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 
 from claimforge.llm.text_arrays import ranges, span_hashes
 
-#: Characters of text tokenized at once.
-BLOCK_CHARS = 4_000_000
+#: Characters of text packed at once, and split into words at once, which takes many times their memory.
+BLOCK_CHARS, SPLIT_CHARS = 4_000_000, 500_000
 
 
 def _bytes_of_letters() -> dict[str, int]:
@@ -86,11 +87,17 @@ class WordTokenizer:
         found in the text as it stands and have one id each.
         """
         split = [self.any_added.split(t) if self.any_added else [t] for t in texts]
-        between = iter(self._encode_plain([part for parts in split for part in parts[::2]]))
+        between = self._encode_in_blocks([part for parts in split for part in parts[::2]])
         return [next(between) if len(parts) == 1 else
                 np.concatenate([self.added[part] if k % 2 else next(between) for k, part in enumerate(parts)])
                 for parts in split]
 
+    def _encode_in_blocks(self, texts: list[str]) -> Iterator[np.ndarray]:
+        block = np.cumsum([len(t) for t in texts]) // SPLIT_CHARS
+        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(texts)]
+        for a, b in pairwise(cuts):
+            yield from self._encode_plain(texts[a:b])
+
     def _encode_plain(self, texts: list[str]) -> list[np.ndarray]:
         # letter by letter, as the vocabulary does: a sigma at a word's end is no exception
         lower = [unicodedata.normalize("NFC", t).replace("\u03a3", "\u03c3").lower() for t in texts]

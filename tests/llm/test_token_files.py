@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
 from tokenizers import Tokenizer
 
 from claimforge.llm import token_files
+from claimforge.llm.packing import word_tokenizer
 from claimforge.sources.tables import scratch_root
 
 TEXTS = [(5, "Five words are in here"), (2, None), (9, ""), (-3, "<|endoftext|> starts this one"), (7, "é ΟΔΟΣ 123"),
@@ -41,3 +43,15 @@ def test_an_empty_corpus_gives_empty_files(spark):
     path = scratch_root(spark)
     token_files.write(spark.createDataFrame([], "doc_id long, text string"), path)
     assert token_files.read(spark, path).count() == 0 and len(token_files.TokenFiles(path)) == 0
+
+
+def test_long_batches_are_split_into_words_in_small_blocks():
+    tokenizer = word_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["made-up words, repeated " * 400] * 400 + [""]
+    one, none = tokenizer.encode([texts[0], ""])
+    tracemalloc.start()
+    found = tokenizer.encode(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert all(np.array_equal(ids, one) for ids in found[:-1]) and np.array_equal(found[-1], none)
+    assert peak < 100_000_000
