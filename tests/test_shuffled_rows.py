@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from claimforge.operators import membership, models, reports
+from claimforge.operators import membership, models, quality, reports
 from claimforge.plans.warehouse import Warehouse
 from claimforge.sources import files
 from claimforge.sources.raw import RAW_SCHEMAS
@@ -68,6 +68,28 @@ def test_claims_are_shuffled_once(spark, warehouse, name):
     assert sorted((r[1 if "Title" in found.columns else 0], r["line_charge"]) for r in rows) == expected
 
 
+def test_lookup_keys_are_not_shuffled(spark, warehouse, tmp_path):
+    """Long hash keys become codes before lines join their claims."""
+    lines, claims = (df.coalesce(1) for df in (warehouse.fact_claim_line, warehouse.fact_claim_header))
+    lines.write.parquet(f"{tmp_path}/lines")
+    claims.write.parquet(f"{tmp_path}/claims")
+    lines, claims = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("lines", "claims"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        view = reports.claim_line_view(warehouse.described_claims, lines, warehouse.dim_procedure_codes, warehouse.dim_revenue_codes)
+        unknown = quality.unknown_codes(claims, warehouse.headers, lines, warehouse.current_lines, warehouse.diagnoses, warehouse.dim_diagnosis_codes)
+        plan = view._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        shuffled = [part for part in plan.split("\n\n") if ") Exchange\n" in part]
+        assert shuffled and not [part for part in shuffled if "procedure_code_key" in part]
+        assert sorted((r["CLAIM_ID"], r["SERVICE_LINE_NUMBER"], r["PROCEDURE_CODE"]) for r in view.collect()) == [
+            ("C1", 1, "P1"), ("C1", 2, "P1"), ("C2", 1, "P1")]
+        counts = {r["lookup"]: (r["rows"], r["unmatched_rows"]) for r in unknown.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert counts["line.procedure_code"] == (3, 0) and counts["header.rendering_npi"] == (2, 0)
+
+
 FITS = {
     "predict_line_charge": lambda wh: models.predict_line_charge(models.charge_features(wh.current_lines, wh.headers, wh.dim_providers)),
     "predict_line_denial": lambda wh: models.predict_line_denial(models.denial_features(
