@@ -68,6 +68,17 @@ def test_claims_are_shuffled_once(spark, warehouse, name):
     assert sorted((r[1 if "Title" in found.columns else 0], r["line_charge"]) for r in rows) == expected
 
 
+@pytest.mark.parametrize("name", ["diagnosis_spend_rows"])
+def test_claims_are_not_broadcast(warehouse, name):
+    """However small the files look, only code sets are sent whole to every machine."""
+    build, expected = REPORTS[name]
+    found = build(warehouse)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join [claim_id" in line]
+    assert len(joins) >= 2 and all("SortMergeJoin" in line for line in joins)
+    assert sorted((r[1 if "Title" in found.columns else 0], r["line_charge"]) for r in found.collect()) == expected
+
+
 def test_lookup_keys_are_not_shuffled(spark, warehouse, tmp_path):
     """Long hash keys become codes before lines join their claims."""
     lines, claims = (df.coalesce(1) for df in (warehouse.fact_claim_line, warehouse.fact_claim_header))
