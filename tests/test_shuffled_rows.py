@@ -68,7 +68,7 @@ def test_claims_are_shuffled_once(spark, warehouse, name):
     assert sorted((r[1 if "Title" in found.columns else 0], r["line_charge"]) for r in rows) == expected
 
 
-@pytest.mark.parametrize("name", ["diagnosis_spend_rows"])
+@pytest.mark.parametrize("name", ["diagnosis_spend_rows", "top_diagnoses_by_avg_cost"])
 def test_claims_are_not_broadcast(warehouse, name):
     """However small the files look, only code sets are sent whole to every machine."""
     build, expected = REPORTS[name]
