@@ -27,8 +27,8 @@ from claimforge.sources.tables import read_if_stored, write_counted, write_parti
 from claimforge.streaming.deliveries import delivery_name
 
 KEYS = ("claim_id", "service_line_number")
-#: Lines in one file after a compaction, about.
-LINES_PER_FILE = 5_000_000
+#: Lines in one file after a compaction, about; one task sorts and writes them.
+LINES_PER_FILE = 2_000_000
 #: How many delivered rows a stored row stands for.
 VERSIONS = "versions"
 
@@ -43,6 +43,12 @@ def _merged(number: int | None = None) -> str:
     return "merged-" if number is None else f"merged-{number:08d}"
 
 
+def _one_file_each(lines: DataFrame, files: int) -> DataFrame:
+    """``lines`` dealt out so that each of the ``files`` files of every bucket has a task of its own."""
+    file = F.pmod(F.xxhash64(*KEYS), F.lit(files))
+    return lines.repartitionById(16 * files, (F.conv("bucket", 16, 10).cast("bigint") * files + file).cast("int"))
+
+
 class BucketedLines:
     """The stored claim lines under ``root`` (a path or address)."""
 
@@ -114,10 +120,10 @@ class BucketedLines:
         merged = _merged(number)
         if before and names != [_merged(number - 1)]:  # else nothing came since the last one
             files = max(1, min(min(r["files_before"] for r in before), max(r["rows_kept"] for r in before) // LINES_PER_FILE + 1))
-            kept = latest_version(rows.filter(F.col("delivery").isin(names)).drop("delivery", "bucket"), KEYS, ["received_at", "source_file"],
-                                  also={VERSIONS: F.sum(VERSIONS)})
-            dealt = (kept.withColumn("bucket", claim_bucket()).withColumn("part", F.pmod(F.xxhash64(*KEYS), F.lit(files)))
-                     .repartition(16 * files, "bucket", "part").drop("part"))
+            merging = rows.filter(F.col("delivery").isin(names)).drop("delivery", "bucket")
+            # claims are brought together first, so that no task sorts the whole of a large file
+            kept = latest_version(merging.repartition("claim_id"), KEYS, ["received_at", "source_file"], also={VERSIONS: F.sum(VERSIONS)})
+            dealt = _one_file_each(kept.withColumn("bucket", claim_bucket()), files)
             self.made.add(merged)
             write_counted(dealt, self._folder(merged), partition_by=["bucket"])
             self._commit(number, names)

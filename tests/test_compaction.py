@@ -8,7 +8,10 @@ from collections import Counter
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from claimforge.operators import cleaning
+from claimforge.streaming import compaction
 from claimforge.streaming.compaction import BucketedLines
 
 
@@ -51,3 +54,22 @@ def test_a_compaction_can_stop_anywhere_and_deliveries_can_repeat(spark, tmp_pat
     table.add(delivery(spark, 9, ("C1", "1", "99")), "d9")
     assert sum(r["rows_kept"] for r in table.compact().collect()) == sum(wanted.values())
     assert table.current().filter("claim_id = 'C1' and service_line_number = 1").first()["line_paid"] == 99
+
+
+def test_no_task_writes_more_than_one_file(spark, tmp_path, monkeypatch):
+    """What a task holds does not depend on how many files a compaction writes."""
+    monkeypatch.setattr(compaction, "LINES_PER_FILE", 20)
+    table = BucketedLines(spark, str(tmp_path))
+    for day in range(1, 5):
+        table.add(delivery(spark, day, *[(f"C{i}", str(day), "1") for i in range(300)]), f"d{day}")
+    tasks = []
+    with monkeypatch.context() as patched:
+        def written(dealt, *_, **__):
+            tasks.extend(dealt.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct("bucket").alias("buckets"),
+                                                                               F.count(F.lit(1)).alias("lines")).collect())
+            raise InterruptedError
+        patched.setattr(compaction, "write_counted", written)
+        with pytest.raises(InterruptedError):
+            table.compact()
+    assert len(tasks) == 16 * 4 and sum(t["lines"] for t in tasks) == 1200
+    assert all(t["buckets"] == 1 for t in tasks)
