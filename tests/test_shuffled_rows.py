@@ -7,11 +7,11 @@ import os
 
 import pytest
 
-from claimforge.operators import membership, models, quality, reports
+from claimforge.operators import facts, membership, models, quality, reports
 from claimforge.plans.warehouse import Warehouse
 from claimforge.sources import files
 from claimforge.sources.raw import RAW_SCHEMAS
-from claimforge.sources.tables import LayerStore, shuffles_dropped
+from claimforge.sources.tables import LayerStore, kept_together, shuffles_dropped
 
 # made-up deliveries: two claims, the first with two lines and two diagnoses
 ROWS = {
@@ -133,3 +133,27 @@ def test_exports_are_compressed_and_leave_no_shuffle_files(spark, warehouse, tmp
 def test_stored_tables_are_compressed_well(spark, tmp_path):
     assert LayerStore(spark, str(tmp_path)).overwrite(spark.range(3), "silver", "numbers") == 3
     assert glob.glob(f"{tmp_path}/silver/numbers/*.zstd.parquet")
+
+
+def test_stored_claims_are_joined_without_a_shuffle(spark, warehouse, tmp_path):
+    """Layer tables written in buckets of claims are read back in them, also by a later session that knows only the path."""
+    store = LayerStore(spark, str(tmp_path / "it's a store"))
+    assert store.overwrite(warehouse.clean_lines, "silver", "lines", ("claim_id", 3)) == 3
+    assert store.overwrite(warehouse.headers, "silver", "headers", ("claim_id", 3)) == 2
+    assert store.overwrite(warehouse.headers, "silver", "headers", ("claim_id", 3)) == 2
+    assert store.buckets("silver", "headers", "claim_id") == 3
+    lines, headers = (store.read("silver", name, together="claim_id") for name in ("lines", "headers"))
+    joined = facts.by_claim(lines).join(headers.select("claim_id", "member_id"), "claim_id")
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["claim_id"], r["service_line_number"], r["member_id"]) for r in joined.collect()) == [
+        ("C1", 1, "M1"), ("C1", 2, "M1"), ("C2", 1, "M1")]
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("claimforge_")]
+
+
+def test_parties_looked_up_before_describe_the_same_claims(warehouse):
+    dims = warehouse.dim_payers, warehouse.dim_members, warehouse.dim_providers.filter("rendering_npi = 'N1'"), warehouse.dim_place_of_service
+    parties = kept_together(facts.claim_parties(warehouse.headers, *dims[1:3]), "claim_id", 2)
+    direct = facts.described_claims(warehouse.headers, *dims)
+    found = facts.described_claims(warehouse.headers, *dims, parties)
+    assert sorted(found.select(*direct.columns).collect()) == sorted(direct.collect())
+    assert {r["claim_id"]: r["provider_key"] is None for r in found.collect()} == {"C1": False, "C2": True}
