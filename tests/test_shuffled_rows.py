@@ -11,7 +11,7 @@ from claimforge.operators import facts, membership, models, quality, reports
 from claimforge.plans.warehouse import Warehouse
 from claimforge.sources import files
 from claimforge.sources.raw import RAW_SCHEMAS
-from claimforge.sources.tables import LayerStore, kept_together, shuffles_dropped
+from claimforge.sources.tables import LayerStore, kept_together, session_setting, shuffles_dropped
 
 # made-up deliveries: two claims, the first with two lines and two diagnoses
 ROWS = {
@@ -157,3 +157,12 @@ def test_parties_looked_up_before_describe_the_same_claims(warehouse):
     found = facts.described_claims(warehouse.headers, *dims, parties)
     assert sorted(found.select(*direct.columns).collect()) == sorted(direct.collect())
     assert {r["claim_id"]: r["provider_key"] is None for r in found.collect()} == {"C1": False, "C2": True}
+
+
+def test_member_keys_are_not_shuffled(spark, warehouse):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        spans = warehouse.enrollments.selectExpr("* EXCEPT (eligibility_end_date)", "date'2024-03-31' AS eligibility_end_date")
+        fact = facts.fact_membership(membership.expand_member_months(spans), warehouse.dim_members, warehouse.dim_payers)
+        top = fact._jdf.queryExecution().executedPlan().toString().split("Exchange")[0]
+        assert "sha2(" in top
+        assert {r["member_key"] for r in fact.collect()} == {r["member_key"] for r in warehouse.dim_members.collect()}
