@@ -11,7 +11,7 @@ from claimforge.operators import facts, membership, models, quality, reports
 from claimforge.plans.warehouse import Warehouse
 from claimforge.sources import files
 from claimforge.sources.raw import RAW_SCHEMAS
-from claimforge.sources.tables import LayerStore, kept_together, session_setting, shuffles_dropped
+from claimforge.sources.tables import LayerStore, joined_where_stored, kept_together, session_setting, shuffles_dropped
 
 # made-up deliveries: two claims, the first with two lines and two diagnoses
 ROWS = {
@@ -166,3 +166,14 @@ def test_member_keys_are_not_shuffled(spark, warehouse):
         top = fact._jdf.queryExecution().executedPlan().toString().split("Exchange")[0]
         assert "sha2(" in top
         assert {r["member_key"] for r in fact.collect()} == {r["member_key"] for r in warehouse.dim_members.collect()}
+
+
+def test_failed_lookups_are_counted_where_claims_are_stored(spark, warehouse):
+    stored = [kept_together(df, "claim_id", 3) for df in (
+        warehouse.fact_claim_header, warehouse.headers, warehouse.fact_claim_line, warehouse.current_lines, warehouse.diagnoses)]
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), joined_where_stored(spark):
+        unknown = quality.unknown_codes(*stored, warehouse.dim_diagnosis_codes)
+        plan = unknown._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange hashpartitioning(coalesce(" not in plan and "Exchange hashpartitioning(claim_id" not in plan
+        counts = {r["lookup"]: (r["rows"], r["unmatched_rows"]) for r in unknown.collect()}
+    assert counts["line.claim_id"] == (3, 0) and counts["line.revenue_code"] == (0, 0) and counts["diagnosis.diagnosis_code"] == (3, 0)
